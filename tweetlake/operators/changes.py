@@ -128,7 +128,7 @@ def apply_updates(stored: DataFrame, changes: DataFrame) -> DataFrame:
     joined = stored.join(changes, "tweet_id", "left")
     out = [
         (F.coalesce(F.col(f"new_{c}"), F.col(c)) if c in UPDATABLE else F.col(c)).alias(c)
-        for c in WIDE_NAMES
+        for c in stored.columns
     ]
     return joined.select(*out)
 

@@ -105,11 +105,14 @@ def hashtag_table(df: DataFrame) -> DataFrame:
 
 
 def compact_tweets(df: DataFrame) -> DataFrame:
-    """One row per non-null tweet id: its latest extraction (then largest row id; nulls lowest)."""
+    """One row per non-null tweet id: its latest extraction (then largest row id; nulls lowest).
+
+    Columns beyond the 18 (such as the source file) are carried along.
+    """
     key = F.struct(F.col("extracted_at").alias("k0"), F.col("row_id").alias("k1"),
-                   *[F.col(c) for c in WIDE_NAMES])
+                   *[F.col(c) for c in df.columns])
     best = df.where(F.col("tweet_id").isNotNull()).groupBy("tweet_id").agg(F.max(key).alias("best"))
-    return _unpack(best, "best", WIDE_NAMES)
+    return _unpack(best, "best", df.columns)
 
 
 def earliest_extractions(records: DataFrame) -> DataFrame:
