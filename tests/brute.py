@@ -367,11 +367,17 @@ def identity_groups(tweets, users):
 
 
 def upsert_users(records, users):
+    def low(v):
+        return (v is not None, v if v is not None else 0)
+
     batch = {}
     for rec, out in landing_conversion(records):
         if not accepted(out):
             continue
-        key = (out["extracted_at"], out["tweet_id"])
+        # Equal (extracted_at, tweet_id) pairs are broken by the profile values, nulls lowest.
+        key = (out["extracted_at"], out["tweet_id"],
+               *[low(out[c]) if c != "user_created_at" else low(out[c] and out[c].timestamp())
+                 for c in PROFILE])
         uid = out["user_id"]
         if uid not in batch or key > batch[uid][0]:
             batch[uid] = (key, out)
