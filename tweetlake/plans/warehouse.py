@@ -124,7 +124,8 @@ def clear_partitions(spark: SparkSession, path: str, parts: list[tuple]) -> None
     )
     try:
         view = f"{name}_rows"
-        spark.read.parquet(path).select(*WIDE_NAMES).limit(0).createOrReplaceTempView(view)
+        schema = spark.read.parquet(path).select(*WIDE_NAMES).schema
+        spark.createDataFrame([], schema).createOrReplaceTempView(view)
         for date, source in parts:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION ({DATE_COLUMN} = {_sql_value(date)}, "
