@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetlake.functions.ids import derived_tweet_id, parse_target_id
-from tweetlake.operators.normalize import latest_user_profiles
+from tweetlake.operators.normalize import latest_user_profiles, stored_among
 from tweetlake.schemas import USER_NAMES, WIDE_COLUMNS, WIDE_NAMES
 from tweetlake.session import bounded_broadcast
 
@@ -93,8 +93,7 @@ def add_tweets(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """New wide-table rows for valid add requests, one per request id, skipping stored ids."""
     valid = requests.where((F.col("op") == "add") & request_reason().isNull())
     rows = add_rows(valid.dropDuplicates(["request_id"]))
-    stored_ids = stored.select("tweet_id").where(F.col("tweet_id").isNotNull())
-    return rows.join(stored_ids, "tweet_id", "left_anti").select(*WIDE_NAMES)
+    return rows.join(stored_among(stored, rows), "tweet_id", "left_anti").select(*WIDE_NAMES)
 
 
 def delete_ids(requests: DataFrame, op: str = "delete") -> DataFrame:
@@ -152,11 +151,9 @@ def request_outcomes(requests: DataFrame, admins: DataFrame, stored: DataFrame)
         .otherwise(parse_target_id(F.col("tweet_id"))),
     )
     checked = checked.withColumn("target_id", target)
-    stored_ids = stored.select(F.col("tweet_id").alias("target_id")).where(
-        F.col("target_id").isNotNull()
-    ).distinct().withColumn("stored", F.lit(True))
     adds = checked.where(F.col("reason").isNull() & (F.col("op") == "add") & F.col("authorized"))
-    dup = adds.select("request_id", "target_id").join(stored_ids, "target_id", "inner").select(
+    present = stored_among(stored, adds, key="target_id").withColumn("stored", F.lit(True))
+    dup = adds.select("request_id", "target_id").join(present, "target_id").select(
         "request_id", "stored"
     )
     flagged = checked.join(dup, "request_id", "left")

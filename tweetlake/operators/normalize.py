@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tweetlake.functions.hashtags import parse_hashtags
 from tweetlake.schemas import PROFILE_NAMES, TWEET_NAMES, USER_NAMES, WIDE_NAMES
+from tweetlake.session import BROADCAST_MAX_ROWS
 
 
 def _unpack(df: DataFrame, struct_col: str, names: list[str]) -> DataFrame:
@@ -30,8 +31,27 @@ def distinct_tweets(df: DataFrame) -> DataFrame:
 
 
 def known_ids(users: DataFrame) -> DataFrame:
-    """Distinct non-null user ids of a users table."""
-    return users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    """Non-null user ids of a users table, for semi- and anti-joins (which never multiply rows)."""
+    return users.select("user_id").where(F.col("user_id").isNotNull())
+
+
+def stored_among(stored: DataFrame, candidates: DataFrame, key: str = "tweet_id",
+                 stored_key: str = "tweet_id") -> DataFrame:
+    """Distinct values of ``candidates[key]`` that occur in ``stored[stored_key]``.
+
+    Meant for a small batch of ids checked against a very large table: when a
+    row count proves the candidate ids small they are broadcast into an inner
+    join that scans only the stored key column, so the large table is never
+    shuffled; otherwise both sides are shuffled in a semi-join.
+    """
+    ids = candidates.select(F.col(key).alias("__id")).where(F.col("__id").isNotNull()).distinct()
+    keys = stored.select(F.col(stored_key).alias("__id")).where(F.col("__id").isNotNull())
+    n = ids.count()
+    if n <= BROADCAST_MAX_ROWS:
+        found = keys.join(F.broadcast(ids), "__id").distinct()
+    else:
+        found = ids.join(keys, "__id", "left_semi")
+    return found.withColumnRenamed("__id", key)
 
 
 def returning_users(batch: DataFrame, users: DataFrame) -> DataFrame:
@@ -87,10 +107,11 @@ def update_language_catalog(catalog: DataFrame, df: DataFrame) -> DataFrame:
 def hashtag_table(df: DataFrame) -> DataFrame:
     """One row per tag entry of each tweet: ``(tweet_id, position, tag, start_index, end_index)``.
 
-    ``(tweet_id, hashtags)`` pairs are deduplicated before parsing, so a tweet
-    extracted many times is parsed once per distinct hashtag text.
+    Entries are parsed where the rows are and deduplicated in one aggregation
+    that combines map-side, so a tweet extracted many times sends each of its
+    entries once per task through a single shuffle of narrow rows.
     """
-    pairs = df.where(F.col("tweet_id").isNotNull()).select("tweet_id", "hashtags").distinct()
+    pairs = df.where(F.col("tweet_id").isNotNull())
     entries = pairs.select(
         "tweet_id", F.posexplode(parse_hashtags(F.col("hashtags"))).alias("position", "e")
     )
@@ -128,12 +149,11 @@ def earliest_extractions(records: DataFrame) -> DataFrame:
 def new_tweets(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """Tweets of an accepted batch not yet stored, one row each from the earliest extraction.
 
-    The batch is reduced to one row per id first; only then is it anti-joined
-    with the stored ids, which reads just the ``tweet_id`` column.
+    The batch is reduced to one row per id first; the ids already stored are
+    then found by scanning just the stored ``tweet_id`` column (see ``stored_among``).
     """
     earliest = earliest_extractions(accepted.where(F.col("tweet_id").isNotNull()))
-    stored_ids = stored.select("tweet_id").where(F.col("tweet_id").isNotNull())
-    return earliest.join(stored_ids, "tweet_id", "left_anti").select(*TWEET_NAMES)
+    return earliest.join(stored_among(stored, earliest), "tweet_id", "left_anti").select(*TWEET_NAMES)
 
 
 def batch_snapshots(accepted: DataFrame) -> DataFrame:
@@ -156,7 +176,8 @@ def upsert_users(users: DataFrame, accepted: DataFrame) -> DataFrame:
     never update.  The frame also carries the batch profile for writing.
     """
     batch = batch_snapshots(accepted)
-    stored = latest_user_profiles(users).select(
+    touched = users.join(batch.select("user_id"), "user_id", "left_semi")
+    stored = latest_user_profiles(touched).select(
         "user_id", F.col("username").alias("s_username"),
         F.col("account_desc").alias("s_account_desc"), F.col("observed_at").alias("s_observed_at"),
     )
