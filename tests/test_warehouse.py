@@ -86,3 +86,19 @@ def test_retried_insert_adds_one_row(spark, tmp_path):
     assert lookup.by_interval(table, "20000101000000", "20991231000000").where(
         F.col("username") == "someone").count() == 0
     assert os.path.isdir(path)
+
+
+def test_rewrite_keeps_source_partitions(spark, tmp_path):
+    path = str(tmp_path / "wide")
+    rows = wide_rows(spark, [
+        {"tweet_id": 1, "created_at": T0, "text": "a"},
+        {"tweet_id": 2, "created_at": T0, "text": "b"},
+        {"tweet_id": 3, "created_at": T0, "text": "c"},
+    ]).withColumn("source_file", F.when(F.col("tweet_id") == 3, F.lit("s/240201.csv"))
+                  .otherwise(F.lit("s/240202 x.csv")))
+    warehouse.create_wide_table(rows, path)
+    reqs = request_rows(spark, [{"request_id": "d1", "seq": 1, "op": "delete", "tweet_id": "1"},
+                                {"request_id": "d2", "seq": 2, "op": "delete", "tweet_id": "3"}])
+    assert change_plans.delete_from_table(spark, path, reqs) == 2
+    left = warehouse.read_wide_table(spark, path, with_source=True).collect()
+    assert [(r["tweet_id"], r["source_file"]) for r in left] == [(2, "s/240202 x.csv")]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -82,16 +83,16 @@ def write_rejects(rejected: DataFrame, path: str) -> None:
 def incremental_load(spark: SparkSession, landing_dir: str, wh: Warehouse) -> DataFrame:
     """Load every landing file the ledger lacks into the wide table; returns the rows loaded.
 
-    One CSV scan covers all pending files.  The converted records are
-    written once to the shared folder; accepted rows then go to the wide
-    table and rejected ones to ``rejects``, after which the files are
-    recorded in the ledger.
+    One CSV scan covers all pending files.  The converted records are kept
+    (memory, spilling to disk) for the two writes: accepted rows go to the
+    wide table and rejected ones to ``rejects``.  A lost executor's share is
+    recomputed from the dump files.  The files are recorded in the ledger last.
     """
     files = pending_paths(spark, landing_dir, landing.read_ledger(spark, wh.ledger))
     if not files:
         return warehouse_rows(spark, wh, [])
     raw = csv_source.read_positional(spark, _absolute(landing_dir, files), landing_dir)
-    converted = materialise(conform.with_conversion(raw), "converted")
+    converted = conform.with_conversion(raw).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = converted.where(F.col("reason").isNull()).select(
         F.col("file_path").alias("source_file"), *[c for c in converted.columns
                                                    if not c.startswith("raw__")
@@ -102,6 +103,7 @@ def incremental_load(spark: SparkSession, landing_dir: str, wh: Warehouse) -> Da
         "file_path", "reason", *[c for c in converted.columns if c.startswith("raw__")]
     )
     write_rejects(rejected, wh.rejects)
+    converted.unpersist()
     landing.record_loaded_files(spark.createDataFrame([(f,) for f in files], "file string"),
                                 wh.ledger)
     return warehouse_rows(spark, wh, files)

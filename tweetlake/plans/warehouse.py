@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +76,20 @@ def affected_partitions(spark: SparkSession, path: str, ids: DataFrame) -> list[
 
 
 def _in_partitions(parts: list[tuple]):
-    cond = F.lit(False)
+    """A predicate on the partition columns only, grouped by source so pruning stays cheap."""
+    by_source: dict = {}
     for date, source in parts:
-        cond = cond | (F.col(DATE_COLUMN).cast("date").eqNullSafe(F.lit(date).cast("date"))
-                       & F.col(SOURCE_COLUMN).cast("string").eqNullSafe(F.lit(source).cast("string")))
+        by_source.setdefault(source, []).append(date)
+    cond = F.lit(False)
+    for source, dates in by_source.items():
+        date_col = F.col(DATE_COLUMN).cast("date")
+        known = [d for d in dates if d is not None]
+        on_date = date_col.isin(known) if known else F.lit(False)
+        if any(d is None for d in dates):
+            on_date = on_date | date_col.isNull()
+        src = F.col(SOURCE_COLUMN).cast("string")
+        on_source = src.isNull() if source is None else (src == F.lit(source))
+        cond = cond | (on_source & on_date)
     return cond
 
 
@@ -97,8 +108,7 @@ def rewrite_partitions(spark: SparkSession, path: str, ids: DataFrame,
     staging = scratch_folder(spark, "rewrite")
     with_partition(changed).write.partitionBy(*PARTITION_COLUMNS).parquet(staging)
     staged = spark.read.parquet(staging)
-    kept = {tuple(r) for r in staged.select(
-        F.col(DATE_COLUMN).cast("date"), F.col(SOURCE_COLUMN).cast("string")).distinct().collect()}
+    kept = listed_partitions(staged)
     overwrite_wide_partitions(staged, path)
     emptied = [p for p in parts if p not in kept]
     if emptied:
@@ -106,6 +116,22 @@ def rewrite_partitions(spark: SparkSession, path: str, ids: DataFrame,
     return len(parts)
 
 
+def listed_partitions(table: DataFrame) -> set[tuple]:
+    """``(created_date, source_file)`` of every partition holding a file, from the file listing alone."""
+    found = set()
+    for f in table.inputFiles():
+        values = {}
+        # File names are URIs; partition values inside them are escaped once more by Spark.
+        for part in unquote(urlparse(f).path).split("/"):
+            name, sep, value = part.partition("=")
+            if sep and name in PARTITION_COLUMNS:
+                value = unquote(value)
+                values[name] = None if value == "__HIVE_DEFAULT_PARTITION__" else value
+        date = values.get(DATE_COLUMN)
+        found.add((dt.date.fromisoformat(date) if date else None, values.get(SOURCE_COLUMN)))
+    return found
+
+
 def _sql_value(v) -> str:
     if v is None:
         return "NULL"
