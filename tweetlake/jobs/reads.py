@@ -268,11 +268,29 @@ def search_word_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.search_word_frequency(tweet_rows(spark, tables_dir), PATTERN)
 
 
+_WORDS = r"'[\p{L}\p{N}]+'"
+
+SEARCH_WORD_FREQUENCY_SQL = f"""
+SELECT word, count(*) AS frequency
+FROM (SELECT unnest(regexp_extract_all(lower(text), {_WORDS})) AS word FROM tweet_rows WHERE {_REGEX_HIT})
+GROUP BY word
+"""
+
+
 def search_vagueness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hit of ``київ``: words, matches and vagueness."""
     return reports.search_vagueness(tweet_rows(spark, tables_dir), PATTERN)
 
 
+SEARCH_VAGUENESS_SQL = f"""
+SELECT tweet_id, n_words, n_matches,
+       CASE WHEN n_words > 0 THEN greatest(0.0, 1.0 - n_matches / n_words) END AS vagueness
+FROM (SELECT tweet_id, CAST(len(regexp_extract_all(text, {_WORDS})) AS BIGINT) AS n_words,
+             CAST(len(regexp_extract_all(text, '(?i)київ')) AS BIGINT) AS n_matches
+      FROM tweet_rows WHERE {_REGEX_HIT})
+"""
+
+
 def search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hit list, languages, top words and summary for the search ``київ``."""
     return reports.search_report(tweet_rows(spark, tables_dir), PATTERN)

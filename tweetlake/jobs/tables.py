@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tweetlake.jobs.sql import CONVERTED_CTE, EARLIEST_NEW, LATEST_PROFILE_ORDER, TWEET_LIST, WIDE_LIST
 from tweetlake.operators import changes, conform, identity, normalize
 from tweetlake.session import use_utc
 from tweetlake.sources.tables import read_table
@@ -162,22 +163,73 @@ def apply_user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       _read(spark, tables_dir, "profile_changes"))
 
 
+APPLY_USER_CHANGES_SQL = f"""
+WITH ch AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) AS rn
+    FROM profile_changes WHERE op IN ('create', 'update', 'delete'))
+  WHERE rn = 1),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {LATEST_PROFILE_ORDER}) AS rn
+    FROM user_profiles)
+  WHERE rn = 1),
+joined AS (
+  SELECT c.*, (c.op = 'update' AND l.user_id IS NOT NULL) AS is_update,
+         l.user_created_at AS l_created, l.username AS l_username, l.account_desc AS l_desc,
+         l.n_following AS l_following, l.n_followers AS l_followers, l.n_total_tweets AS l_total
+  FROM ch c LEFT JOIN latest l ON l.user_id = c.user_id
+  WHERE c.op <> 'delete')
+SELECT user_id, user_created_at, username, account_desc, n_following, n_followers, n_total_tweets,
+       observed_at
+FROM user_profiles WHERE user_id NOT IN (SELECT user_id FROM ch)
+UNION ALL
+SELECT user_id,
+       CASE WHEN is_update THEN l_created END,
+       CASE WHEN is_update THEN coalesce(username, l_username) ELSE username END,
+       CASE WHEN is_update THEN coalesce(account_desc, l_desc) ELSE account_desc END,
+       CASE WHEN is_update THEN coalesce(n_following, l_following) ELSE n_following END,
+       CASE WHEN is_update THEN coalesce(n_followers, l_followers) ELSE n_followers END,
+       CASE WHEN is_update THEN l_total END,
+       changed_at
+FROM joined
+"""
+
+
 def conform_raw_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landing record converted to wide-table columns, with ``accepted``."""
     return conform.conform_raw_columns(_read(spark, tables_dir, "landing_records"))
 
 
+CONFORM_RAW_COLUMNS_SQL = f"""
+WITH {CONVERTED_CTE}
+SELECT file_path, line_no, {WIDE_LIST}, reason IS NULL AS accepted FROM converted
+"""
+
+
 def landing_reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing records the loader quarantines, with the first failing column."""
     return conform.rejected_records(_read(spark, tables_dir, "landing_records"))
 
 
+LANDING_REJECT_ROWS_SQL = f"""
+WITH {CONVERTED_CTE}
+SELECT file_path, line_no, reason FROM converted WHERE reason IS NOT NULL
+"""
+
+
 def new_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing tweets not stored yet, one row each from the earliest extraction."""
     accepted = conform.accepted_records(_read(spark, tables_dir, "landing_records"))
     return normalize.new_tweets(accepted, _read(spark, tables_dir, "tweet_rows"))
 
 
+NEW_TWEETS_SQL = f"""
+WITH {CONVERTED_CTE}, accepted AS (SELECT * FROM converted WHERE reason IS NULL), {EARLIEST_NEW}
+SELECT {TWEET_LIST} FROM earliest WHERE rn = 1
+"""
+
+
 def pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing file paths the ledger does not list."""
     from tweetlake.sources.landing import pending_files as pending
