@@ -123,8 +123,13 @@ def split_tweets(df: DataFrame) -> DataFrame:
     return df.select(*TWEET_NAMES)
 
 
-def user_lookup(users: DataFrame, ids: list[int]) -> DataFrame:
-    """Every stored snapshot of the given user ids; a repeated id does not repeat rows."""
+def user_lookup(users: DataFrame, ids) -> DataFrame:
+    """Every stored snapshot of the given user ids; a repeated id does not repeat rows.
+
+    ``ids`` is a list of ids or a frame with a ``user_id`` column (semi-joined).
+    """
+    if isinstance(ids, DataFrame):
+        return users.join(ids.select("user_id"), "user_id", "left_semi").select(*users.columns)
     wanted = sorted({int(i) for i in ids})
     return users.where(F.col("user_id").isin(wanted))
 

@@ -31,7 +31,22 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.save(path)
 
 
-def stage_table(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as a temporary view for SQL steps and return it."""
-    df.createOrReplaceTempView(name)
-    return df
+def stage_table(df: DataFrame, name: str, mode: str = "view") -> DataFrame:
+    """Make ``df`` available to SQL steps under ``name`` and return the staged frame.
+
+    ``view`` registers a temporary view (nothing is written); ``overwrite`` and
+    ``append`` save a catalog table, which also cuts the lineage of later steps.
+    """
+    if mode == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"unknown staging mode: {mode}")
+    df.write.mode(mode).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop an intermediate view or table if it exists."""
+    spark.catalog.dropTempView(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
