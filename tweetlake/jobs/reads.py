@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tweetlake.jobs.sql import hashtag_entries_cte, tag_list_sql
 from tweetlake.operators import approx, language_model, lookup, places, reports, sampling
 from tweetlake.session import use_utc
 from tweetlake.sources.tables import read_table
@@ -223,6 +224,16 @@ def user_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 USERNAME)
 
 
+USER_TIMELINE_SQL = f"""
+SELECT tweet_id, user_id, username, text, {tag_list_sql("hashtags")} AS hashtags, created_at
+FROM tweet_rows
+WHERE user_id IN (SELECT user_id FROM user_profiles WHERE username = 'NightDesk_Wire')
+ORDER BY tweet_id ASC NULLS FIRST, user_id ASC NULLS FIRST, username ASC NULLS FIRST,
+         text ASC NULLS FIRST, hashtags ASC NULLS FIRST, created_at ASC NULLS FIRST
+LIMIT 1000
+"""
+
+
 def ambiguous_usernames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usernames held by two or more account ids."""
     return reports.ambiguous_usernames(user_profiles(spark, tables_dir))
@@ -253,6 +264,12 @@ def hashtag_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hashtag_frequency(tweet_rows(spark, tables_dir), START, END)
 
 
+HASHTAG_FREQUENCY_SQL = f"""
+WITH {hashtag_entries_cte(_INTERVAL)}
+SELECT tag, count(*) AS frequency FROM tags GROUP BY tag
+"""
+
+
 def search_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Languages among all tweets matching ``київ``."""
     return reports.search_languages(tweet_rows(spark, tables_dir), PATTERN)

@@ -110,3 +110,39 @@ LATEST_PROFILE_ORDER = (
     "+ CASE WHEN n_total_tweets IS NULL THEN 0 ELSE 1 END) DESC, user_created_at ASC NULLS FIRST, "
     "n_following ASC NULLS FIRST, n_followers ASC NULLS FIRST, n_total_tweets ASC NULLS FIRST"
 )
+
+# A hashtag entry written with single or double quotes, and a whole well-formed list of them.
+HASHTAG_ENTRY = (r"""\{\s*(?:'text'|"text")\s*:\s*(?:'([^']*)'|"([^"]*)")\s*,\s*"""
+                 r"""(?:'indices'|"indices")\s*:\s*\[\s*(-?[0-9]+)\s*,\s*(-?[0-9]+)\s*\]\s*\}""")
+HASHTAG_LIST = (r"^\s*\[\s*(?:" + HASHTAG_ENTRY + r"(?:\s*,\s*" + HASHTAG_ENTRY + r")*)?\s*\]\s*$")
+
+
+def _q(text: str) -> str:
+    return text.replace("'", "''")
+
+
+def hashtag_entries_cte(where: str = "TRUE") -> str:
+    """``tags(tweet_id, created_at, tag, position, start_index, end_index)`` for rows matching ``where``."""
+    e = _q(HASHTAG_ENTRY)
+    return (
+        "tag_parts AS (SELECT tweet_id, created_at, "
+        f"unnest(regexp_extract_all(hashtags, '{e}', 1)) AS t1, "
+        f"unnest(regexp_extract_all(hashtags, '{e}', 2)) AS t2, "
+        f"unnest(regexp_extract_all(hashtags, '{e}', 3)) AS a, "
+        f"unnest(regexp_extract_all(hashtags, '{e}', 4)) AS b, "
+        f"unnest(range(len(regexp_extract_all(hashtags, '{e}', 0)))) AS position "
+        f"FROM tweet_rows WHERE regexp_full_match(hashtags, '{_q(HASHTAG_LIST)}') AND ({where})), "
+        "tags AS (SELECT tweet_id, created_at, CASE WHEN t1 <> '' THEN t1 ELSE t2 END AS tag, "
+        "CAST(position AS INTEGER) AS position, CAST(a AS INTEGER) AS start_index, "
+        "CAST(b AS INTEGER) AS end_index FROM tag_parts)"
+    )
+
+
+def tag_list_sql(col: str) -> str:
+    """SQL for the list of tag texts of a hashtags value, null when it does not parse."""
+    e = _q(HASHTAG_ENTRY)
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{_q(HASHTAG_LIST)}') THEN "
+        f"[CASE WHEN x[1] <> '' THEN x[1] ELSE x[2] END FOR x IN list_zip("
+        f"regexp_extract_all({col}, '{e}', 1), regexp_extract_all({col}, '{e}', 2))] END"
+    )

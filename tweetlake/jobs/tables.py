@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetlake.jobs.sql import CONVERTED_CTE, EARLIEST_NEW, LATEST_PROFILE_ORDER, TWEET_LIST, WIDE_LIST
+from tweetlake.jobs.sql import (
+    CONVERTED_CTE, EARLIEST_NEW, LATEST_PROFILE_ORDER, TWEET_LIST, WIDE_LIST, hashtag_entries_cte,
+)
 from tweetlake.operators import changes, conform, identity, normalize
 from tweetlake.session import use_utc
 from tweetlake.sources.tables import read_table
@@ -131,6 +133,12 @@ def hashtag_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.hashtag_table(_read(spark, tables_dir, "tweet_rows"))
 
 
+HASHTAG_TABLE_SQL = f"""
+WITH {hashtag_entries_cte("tweet_id IS NOT NULL")}
+SELECT DISTINCT tweet_id, position, tag, start_index, end_index FROM tags
+"""
+
+
 def username_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account ids grouped by chains of shared usernames."""
     return identity.username_identity_groups(_read(spark, tables_dir, "tweet_rows"),

@@ -63,6 +63,10 @@ class Warehouse:
     def languages(self) -> str:
         return self.table("languages")
 
+    @property
+    def known_ids(self) -> str:
+        return self.table("known_ids")
+
 
 def pending_paths(spark: SparkSession, landing_dir: str, ledger: DataFrame) -> list[str]:
     """Relative paths of landing files not in the ledger, in ascending order (names only)."""
@@ -139,8 +143,9 @@ def normalized_load(spark: SparkSession, records: DataFrame, wh: Warehouse,
 
     ``records`` are raw landing records with ``file_path`` and ``line_no``;
     ``users`` are the profiles known before the load.  Tweets (every accepted
-    record's 11 tweet columns, repeats kept) and new profiles are written
-    with dynamic overwrite keyed by file, then the files go to the ledger.
+    record's 11 tweet columns, repeats kept), new profiles and the ids each
+    file adds to the known ids are written with dynamic overwrite keyed by
+    file, then the files go to the ledger.
     """
     ledger = landing.read_ledger(spark, wh.ledger)
     done = ledger.select(F.col("file_name").alias("file_path")).distinct()
@@ -151,6 +156,9 @@ def normalized_load(spark: SparkSession, records: DataFrame, wh: Warehouse,
     profiles = materialise(first_file_profiles(accepted, users), "new-profiles")
     (profiles.withColumnRenamed("file_path", "source_file").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(wh.users))
+    (profiles.select(F.col("file_path").alias("source_file"), "user_id").distinct().write
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file")
+     .parquet(wh.known_ids))
     landing.record_loaded_files(pending.select(F.col("file_path").alias("file")).distinct(),
                                 wh.ledger)
     return profiles.select(*PROFILE_NAMES)
