@@ -15,10 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tweetlake.functions.hashtags import parse_hashtags
 
 
-def table_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of a table as they arrive in ``source_dir``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def table_stream(spark: SparkSession, source_dir: str, schema,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files of a table as they arrive in ``source_dir``.
+
+    By default each micro-batch takes every file that has arrived, so files
+    are read in parallel; ``files_per_batch`` caps a batch's size.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def language_counts(rows: DataFrame) -> DataFrame:

@@ -14,10 +14,18 @@ from tweetlake.sources.csv import CSV_READ_OPTIONS
 from tweetlake.sources.landing import relative_to
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw records of CSV dumps as they appear under ``landing_dir`` (subfolders included)."""
-    stream = (spark.readStream.options(**CSV_READ_OPTIONS).schema(RAW_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).csv(landing_dir))
+def landing_stream(spark: SparkSession, landing_dir: str,
+                   files_per_batch: int | None = None) -> DataFrame:
+    """Raw records of CSV dumps as they appear under ``landing_dir`` (subfolders included).
+
+    Each dump is read whole by one task (multi-line CSV cannot be split); by
+    default a micro-batch takes every dump that has arrived, so dumps are
+    read in parallel.  ``files_per_batch`` caps a batch's size.
+    """
+    reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(RAW_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.csv(landing_dir)
     rel = relative_to(spark, landing_dir, F.col("_metadata.file_path")).alias("file_path")
     return stream.select(rel, *[F.col(f"`{c}`") for c in RAW_NAMES])
 
@@ -41,7 +49,7 @@ def ingest_batch(batch: DataFrame, wh: Warehouse) -> None:
 
 
 def stream_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint: str,
-                  available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                  available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Start ingesting ``landing_dir`` into the warehouse; the checkpoint remembers files done.
 
     With ``available_now`` the query processes every file present and stops;
