@@ -70,3 +70,16 @@ def test_seeded_pick_ignores_partitioning(spark, seed, n):
     a = sampling.random_tweet(wide_rows(spark, rows, 1), seed=seed).collect()
     b = sampling.random_tweet(wide_rows(spark, rows, 5), seed=seed).collect()
     assert a == b
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(1, 30), st.sampled_from("abcdefghij")), min_size=1, max_size=60))
+def test_identity_groups_match_union_find(spark, pairs):
+    from tweetlake.operators.identity import username_identity_groups
+
+    rows = [{"tweet_id": i, "user_id": u, "username": n} for i, (u, n) in enumerate(pairs)]
+    tweets = wide_rows(spark, rows)
+    users = spark.createDataFrame([], "user_id bigint, username string")
+    got = {tuple(r) for r in username_identity_groups(tweets, users).collect()}
+    want = set(brute.identity_groups(rows, []))
+    assert got == want

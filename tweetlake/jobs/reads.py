@@ -319,6 +319,28 @@ def clean_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.clean_locations(tweet_rows(spark, tables_dir), aliases)
 
 
+CLEAN_LOCATIONS_SQL = r"""
+WITH located AS (
+  SELECT location, count(*) AS n FROM tweet_rows WHERE location IS NOT NULL GROUP BY location),
+worded AS (
+  SELECT location, n, regexp_extract_all(lower(location), '[\p{L}\p{N}]+') AS words FROM located),
+positions AS (
+  SELECT location, n, words, unnest(range(len(words))) AS pos FROM worded),
+phrases AS (
+  SELECT location, 1 AS length, pos, words[pos + 1] AS phrase FROM positions
+  UNION ALL
+  SELECT location, 2 AS length, pos, words[pos + 1] || ' ' || words[pos + 2] AS phrase
+  FROM positions WHERE pos + 1 < len(words)),
+matched AS (
+  SELECT p.location, p.length, p.pos, a.country,
+         row_number() OVER (PARTITION BY p.location ORDER BY p.length DESC, p.pos DESC) AS rn
+  FROM phrases p JOIN country_aliases a ON a.alias = p.phrase)
+SELECT m.country, sum(l.n)::BIGINT AS frequency
+FROM located l LEFT JOIN (SELECT * FROM matched WHERE rn = 1) m ON m.location = l.location
+GROUP BY m.country
+"""
+
+
 def approx_distinct_authors_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct authors per language."""
     return approx.approx_distinct_authors_per_language(tweet_rows(spark, tables_dir))

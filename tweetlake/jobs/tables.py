@@ -145,6 +145,20 @@ def username_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              _read(spark, tables_dir, "user_profiles"))
 
 
+USERNAME_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT user_id, username FROM (
+    SELECT user_id, username FROM tweet_rows UNION ALL SELECT user_id, username FROM user_profiles)
+  WHERE user_id IS NOT NULL AND username IS NOT NULL),
+links AS (SELECT DISTINCT a.user_id AS src, b.user_id AS dst FROM edges a JOIN edges b USING (username)),
+reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src)
+SELECT src AS user_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size FROM reach GROUP BY src
+"""
+
+
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity and first failing field of every change request."""
     return changes.validate_requests(_read(spark, tables_dir, "tweet_requests"))
