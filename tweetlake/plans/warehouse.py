@@ -66,12 +66,26 @@ def overwrite_wide_partitions(df: DataFrame, path: str) -> None:
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
+# Up to this many target ids are pushed into the Parquet scan as an IN filter.
+ID_LIST_MAX = 10_000
+
+
 def affected_partitions(spark: SparkSession, path: str, ids: DataFrame) -> list[tuple]:
-    """``(created_date, source_file)`` values holding at least one of ``ids``; nulls included."""
+    """``(created_date, source_file)`` values holding at least one of ``ids``; nulls included.
+
+    A change batch usually names few ids: when a count proves there are at
+    most ``ID_LIST_MAX``, they become an IN filter that Parquet row-group
+    statistics can skip on; otherwise the id column is semi-joined.
+    """
     table = spark.read.parquet(path).select(
         "tweet_id", F.col(DATE_COLUMN).cast("date").alias(DATE_COLUMN),
         F.col(SOURCE_COLUMN).cast("string").alias(SOURCE_COLUMN))
-    hit = table.join(ids.select("tweet_id").distinct(), "tweet_id", "left_semi")
+    targets = ids.select("tweet_id").where(F.col("tweet_id").isNotNull()).distinct()
+    if targets.count() <= ID_LIST_MAX:
+        values = [r["tweet_id"] for r in targets.collect()]
+        hit = table.where(F.col("tweet_id").isin(values))
+    else:
+        hit = table.join(targets, "tweet_id", "left_semi")
     return [tuple(r) for r in hit.select(*PARTITION_COLUMNS).distinct().collect()]
 
 
