@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tweetlake.schemas import WIDE_NAMES
-from tweetlake.session import scratch_folder
+from tweetlake.session import discard_scratch, scratch_folder
 
 DATE_COLUMN = "created_date"
 SOURCE_COLUMN = "source_file"
@@ -127,6 +127,7 @@ def rewrite_partitions(spark: SparkSession, path: str, ids: DataFrame,
     emptied = [p for p in parts if p not in kept]
     if emptied:
         clear_partitions(spark, path, emptied)
+    discard_scratch(spark, staging)
     return len(parts)
 
 
@@ -187,3 +188,4 @@ def replace_wide_table(spark: SparkSession, path: str, new_rows: DataFrame) -> N
     staged = spark.read.parquet(staging)
     (with_partition(staged).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
+    discard_scratch(spark, staging)

@@ -43,10 +43,25 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+_MADE_HERE: set[str] = set()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder for one run's intermediate tables, under the shared folder."""
     base = shared_folder(spark).rstrip("/")
-    return f"{base}/tweetlake-{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{base}/tweetlake-{purpose}-{uuid.uuid4().hex[:12]}"
+    _MADE_HERE.add(folder)
+    return folder
+
+
+def discard_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder made by ``scratch_folder`` in this process; any other path is left alone."""
+    if folder not in _MADE_HERE:
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _MADE_HERE.discard(folder)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
