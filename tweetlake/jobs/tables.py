@@ -159,11 +159,6 @@ SELECT src AS user_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size F
 """
 
 
-def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity and first failing field of every change request."""
-    return changes.validate_requests(_read(spark, tables_dir, "tweet_requests"))
-
-
 def authorize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each change request is signed by an administrator."""
     return changes.authorize_requests(_read(spark, tables_dir, "tweet_requests"),
