@@ -102,3 +102,25 @@ def test_rewrite_keeps_source_partitions(spark, tmp_path):
     assert change_plans.delete_from_table(spark, path, reqs) == 2
     left = warehouse.read_wide_table(spark, path, with_source=True).collect()
     assert [(r["tweet_id"], r["source_file"]) for r in left] == [(2, "s/240202 x.csv")]
+
+
+def test_replayed_request_batch_is_applied_once(spark, tmp_path):
+    path = str(tmp_path / "wide")
+    warehouse.create_wide_table(wide_rows(spark, [{"tweet_id": 9, "created_at": T0, "username": "x"}]), path)
+    reqs = request_rows(spark, [
+        {"request_id": "r1", "seq": 1, "op": "add", "principal": "ops", "credential_digest": DIGEST,
+         "username": "someone", "text": "hi"},
+        {"request_id": "r2", "seq": 2, "op": "update", "principal": "ops", "credential_digest": DIGEST,
+         "tweet_id": "9", "text": "edited"},
+    ])
+    admins = admin_rows(spark, [(1, "ops", DIGEST)])
+    outcomes = str(tmp_path / "outcomes")
+    runs = [
+        {r["request_id"]: r["status"] for r in change_plans.apply_requests(
+            spark, path, reqs, admins, batch_tag="requests/batch-0", outcomes_path=outcomes).collect()}
+        for _ in range(2)
+    ]
+    assert runs[0] == runs[1] == {"r1": "applied", "r2": "applied"}
+    table = warehouse.read_wide_table(spark, path)
+    assert table.where(F.col("username") == "someone").count() == 1
+    assert table.where(F.col("tweet_id") == 9).first()["text"] == "edited"

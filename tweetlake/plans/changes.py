@@ -14,7 +14,7 @@ from tweetlake.operators import changes as ops
 from tweetlake.operators import normalize
 from tweetlake.plans import warehouse
 from tweetlake.schemas import USER_NAMES
-from tweetlake.session import scratch_folder
+from tweetlake.session import path_exists, scratch_folder
 
 
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
@@ -60,20 +60,37 @@ def compact_table(spark: SparkSession, path: str) -> None:
     warehouse.replace_wide_table(spark, path, normalize.compact_tweets(stored))
 
 
-def apply_requests(spark: SparkSession, path: str, requests: DataFrame,
-                   admins: DataFrame) -> DataFrame:
+def apply_requests(spark: SparkSession, path: str, requests: DataFrame, admins: DataFrame,
+                   batch_tag: str | None = None, outcomes_path: str | None = None) -> DataFrame:
     """Validate, authorise and apply a request batch to the wide table; returns the statuses.
 
-    Adds are appended first, then the partitions holding update or delete
+    Adds are written first, then the partitions holding update or delete
     targets are rewritten once with the latest update per id applied and the
-    deleted ids removed.  Replaying the batch changes nothing more: its adds
-    are then duplicates, and updates and deletes are idempotent.
+    deleted ids removed.  Replaying a batch changes nothing more: its adds are
+    then duplicates, and updates and deletes are idempotent.
+
+    For exactly-once replays (a stream's micro-batch), give ``outcomes_path``
+    and ``batch_tag``: the outcomes are written there before any change and
+    reused if the batch runs again, and the added rows go to the partition
+    ``source_file = batch_tag``, which a replay overwrites instead of appending.
     """
-    stored = warehouse.read_wide_table(spark, path)
-    outcomes = materialise(ops.request_outcomes(requests, admins, stored), "outcomes")
+    if outcomes_path and path_exists(spark, outcomes_path):
+        outcomes = spark.read.parquet(outcomes_path)
+    else:
+        stored = warehouse.read_wide_table(spark, path)
+        computed = ops.request_outcomes(requests, admins, stored)
+        if outcomes_path:
+            computed.write.mode("overwrite").parquet(outcomes_path)
+            outcomes = spark.read.parquet(outcomes_path)
+        else:
+            outcomes = materialise(computed, "outcomes")
     applied = outcomes.where(F.col("status") == "applied")
     adds = ops.add_rows(applied.where(F.col("op") == "add").select("request_id", "username", "text"))
-    warehouse.append_wide_rows(adds, path)
+    if batch_tag is None:
+        warehouse.append_wide_rows(adds, path)
+    else:
+        warehouse.overwrite_wide_partitions(
+            adds.withColumn(warehouse.SOURCE_COLUMN, F.lit(batch_tag)), path)
     updates = ops.latest_updates(
         applied.where(F.col("op") == "update").select(
             F.col("tweet_id").cast("string").alias("tweet_id"), "seq", *ops.UPDATABLE

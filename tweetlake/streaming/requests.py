@@ -2,8 +2,10 @@
 
 Each micro-batch keeps the requests whose id has no status yet (retries of
 processed requests are ignored), applies them to the wide table exactly as
-the batch job does, and appends their statuses with the batch id.  A batch
-replayed after a crash skips the requests whose statuses were written.
+the batch job does, and writes their statuses under the batch id.  The
+batch's outcomes are written before the table changes and its added rows
+are tagged with the batch, so a batch replayed after a crash at any point
+reuses its outcomes and rewrites the same partitions: exactly once.
 """
 
 from __future__ import annotations
@@ -21,9 +23,11 @@ def _apply(batch: DataFrame, batch_id: int, admins: DataFrame, table_path: str,
            status_dir: str, spark: SparkSession) -> None:
     first = batch.dropDuplicates(["request_id"])
     if path_exists(spark, status_dir):
-        done = spark.read.parquet(status_dir).select("request_id")
+        done = spark.read.parquet(status_dir).where(F.col("batch_id") != batch_id).select("request_id")
         first = first.join(done, "request_id", "left_anti")
-    statuses = apply_requests(spark, table_path, first, admins)
+    outcomes = f"{status_dir.rstrip('/')}_outcomes/batch_id={batch_id}"
+    statuses = apply_requests(spark, table_path, first, admins,
+                              batch_tag=f"requests/batch-{batch_id}", outcomes_path=outcomes)
     (statuses.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(status_dir))
 
