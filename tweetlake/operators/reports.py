@@ -16,6 +16,7 @@ from tweetlake.functions.hashtags import parse_hashtags
 from tweetlake.functions.intervals import in_interval
 from tweetlake.functions.text import count_matches, lower_words, words
 from tweetlake.operators.lookup import DETAIL_LIMIT, limit_rows, project_detail, regex_hits
+from tweetlake.session import cut_lineage
 
 
 def key_frequency(df: DataFrame, key: str) -> DataFrame:
@@ -104,35 +105,43 @@ def search_report(df: DataFrame, pattern: str, limit: int | None = None,
                   top_words: int = 20) -> DataFrame:
     """One response for a search: hit list, languages, top words and per-hit vagueness.
 
-    The response is a long table with a ``section`` column, so no part of it
-    is gathered into a single row or task:
+    The hits are found in one scan and checkpointed to the shared folder;
+    every section is then computed from that (usually small) set.  The
+    response is a long table with a ``section`` column, so no part of it is
+    gathered into a single row or task:
 
     * ``hit``: the first ``limit`` detail results (default 3), with their vagueness;
     * ``language``: every language among all hits with its count;
     * ``word``: the ``top_words`` most frequent words over all hits;
     * ``summary``: the number of hits and their mean vagueness.
     """
-    listed = limit_rows(project_detail(regex_hits(df, pattern)), limit, default=DETAIL_LIMIT)
+    hits = cut_lineage(regex_hits(df, pattern).select(
+        "tweet_id", "row_id", "user_id", "text", "created_at", "language"))
+    listed = limit_rows(project_detail(hits), limit, default=DETAIL_LIMIT)
     hit_rows = listed.select(
         F.lit("hit").alias("section"), F.col("tweet_id"), F.col("user_id"), F.col("text"),
         F.col("posted_time"), F.col("language"), F.lit(None).cast("string").alias("word"),
         F.lit(None).cast("bigint").alias("frequency"),
         _vagueness(F.col("text"), pattern).alias("vagueness"),
     )
-    lang_rows = search_languages(df, pattern).select(
+    lang_rows = key_frequency(hits.select("language"), "language").select(
         F.lit("language").alias("section"), F.lit(None).cast("bigint").alias("tweet_id"),
         F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("string").alias("text"),
         F.lit(None).cast("string").alias("posted_time"), F.col("language"),
         F.lit(None).cast("string").alias("word"), F.col("frequency"),
         F.lit(None).cast("double").alias("vagueness"),
     )
-    word_rows = search_word_frequency(df, pattern, top=top_words).select(
+    words_found = hits.select(F.explode(lower_words(F.col("text"))).alias("word"))
+    top = words_found.groupBy("word").agg(F.count(F.lit(1)).alias("frequency")).orderBy(
+        F.col("frequency").desc(), F.col("word")).limit(int(top_words))
+    word_rows = top.select(
         F.lit("word").alias("section"), F.lit(None).cast("bigint").alias("tweet_id"),
         F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("string").alias("text"),
         F.lit(None).cast("string").alias("posted_time"), F.lit(None).cast("string").alias("language"),
         F.col("word"), F.col("frequency"), F.lit(None).cast("double").alias("vagueness"),
     )
-    summary = search_vagueness(df, pattern).agg(F.count(F.lit(1)).alias("frequency"), F.avg("vagueness").alias("vagueness"))
+    summary = hits.agg(F.count(F.lit(1)).alias("frequency"),
+                       F.avg(_vagueness(F.col("text"), pattern)).alias("vagueness"))
     summary_rows = summary.select(
         F.lit("summary").alias("section"), F.lit(None).cast("bigint").alias("tweet_id"),
         F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("string").alias("text"),
