@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlake.functions.text import lower_words
-from tweetlake.session import bounded_broadcast
+from tweetlake.session import bounded_broadcast, cut_lineage
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -59,14 +59,15 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     ).select("user_id", F.col("b.language").alias("a_language"))
 
     tokens = labelled.select("language", F.explode(lower_words(F.col("text"))).alias("word"))
-    word_counts = tokens.groupBy("word", "language").agg(F.count(F.lit(1)).alias("c"))
+    # Word counts feed three statistics; checkpointing them tokenises the corpus once.
+    word_counts = cut_lineage(tokens.groupBy("word", "language").agg(F.count(F.lit(1)).alias("c")))
     word_scores = word_counts.select("word", "language", F.log1p(F.col("c")).alias("log_count"))
 
     vocab = word_counts.select("word").distinct().count()
     words_per_lang = word_counts.groupBy("language").agg(F.sum("c").alias("n_words"))
-    docs = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n_docs"))
+    docs = cut_lineage(labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n_docs")))
     top = docs.orderBy(F.col("n_docs").desc(), F.col("language")).first()
-    total_docs = labelled.count()
+    total_docs = docs.agg(F.sum("n_docs")).first()[0] or 0
     lang = docs.join(words_per_lang, "language", "left").select(
         "language",
         (F.log(F.col("n_docs")) - F.log(F.lit(max(total_docs, 1)))).alias("base"),
