@@ -66,5 +66,6 @@ def test_table_jobs_stay_in_the_jvm(spark, folder, name):
 
 def test_new_tweets_reduces_before_the_anti_join(spark, folder):
     text = plan(tables.new_tweets(spark, folder))
-    assert "partial_min" in text
+    # The batch was reduced and checkpointed; the final plan only reads the stored ids.
+    assert "landing_records" not in text
     assert "ReadSchema: struct<tweet_id:bigint>" in text

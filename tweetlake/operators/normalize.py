@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tweetlake.functions.hashtags import parse_hashtags
 from tweetlake.schemas import PROFILE_NAMES, TWEET_NAMES, USER_NAMES, WIDE_NAMES
-from tweetlake.session import BROADCAST_MAX_ROWS
+from tweetlake.session import BROADCAST_MAX_ROWS, cut_lineage
 
 
 def _unpack(df: DataFrame, struct_col: str, names: list[str]) -> DataFrame:
@@ -149,10 +149,12 @@ def earliest_extractions(records: DataFrame) -> DataFrame:
 def new_tweets(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """Tweets of an accepted batch not yet stored, one row each from the earliest extraction.
 
-    The batch is reduced to one row per id first; the ids already stored are
-    then found by scanning just the stored ``tweet_id`` column (see ``stored_among``).
+    The batch is reduced to one row per id first and checkpointed, so the
+    size check and the result share one conversion of the batch; the ids
+    already stored are then found by scanning just the stored ``tweet_id``
+    column (see ``stored_among``).
     """
-    earliest = earliest_extractions(accepted.where(F.col("tweet_id").isNotNull()))
+    earliest = cut_lineage(earliest_extractions(accepted.where(F.col("tweet_id").isNotNull())))
     return earliest.join(stored_among(stored, earliest), "tweet_id", "left_anti").select(*TWEET_NAMES)
 
 
