@@ -6,6 +6,9 @@ a restart stay seen.  Each micro-batch emits the ids whose earliest
 extraction changed, minus ids already stored in the tweets table, and the
 sink appends them to the emitted log unless that exact extraction is
 already there.  The tweets emitted are the log's earliest row per id.
+
+The state grows with the number of distinct tweet ids; on a cluster, run it
+with the RocksDB state store provider so the state lives on local disk.
 """
 
 from __future__ import annotations
