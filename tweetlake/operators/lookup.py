@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tweetlake.functions.hashtags import tag_texts
 from tweetlake.functions.intervals import in_interval
 from tweetlake.functions.text import contains_like, matches_regex
-from tweetlake.schemas import BRIEF_NAMES, DETAIL_NAMES, DETAIL_TIME_FORMAT, TWEET_NAMES
+from tweetlake.schemas import DETAIL_TIME_FORMAT, TWEET_NAMES
 
 DEFAULT_LIMIT = 1000
 DETAIL_LIMIT = 3

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetlake.functions.hashtags import parse_hashtags
-from tweetlake.schemas import PROFILE_NAMES, TWEET_NAMES, USER_NAMES, WIDE_NAMES
+from tweetlake.schemas import PROFILE_NAMES, TWEET_NAMES, USER_NAMES
 from tweetlake.session import BROADCAST_MAX_ROWS, cut_lineage
 
 
