@@ -228,6 +228,7 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path):
 
     folder = tmp_path / "landing" / "shard"
     folder.mkdir(parents=True)
+    # Made-up dump for the test; the last two records are broken on purpose.
     (folder / "240201.csv").write_text(
         header
         + line(0, 1500000000000000020, '"he said ""hi"", then\nleft\\"')

@@ -12,6 +12,7 @@ from tweetlake.functions.convert import to_long, to_timestamp
 from tweetlake.functions.ids import parse_target_id
 from tweetlake.operators import normalize, sampling
 
+# Generated field text, including malformed numbers and dates made up for the tests.
 numberish = st.one_of(
     st.text(alphabet=" \t-+.,0123456789Kx", max_size=24),
     st.integers(min_value=-(2**70), max_value=2**70).map(str),

@@ -14,6 +14,7 @@ HEADER = (",userid,username,acctdesc,location,following,followers,totaltweets,us
 
 
 def _dump(path, ids):
+    """A made-up dump for the test; its last record is broken on purpose (no ids, no times)."""
     path.parent.mkdir(parents=True, exist_ok=True)
     body = "".join(f"{i},7,u7,,Kyiv,1,2,3,2015-06-01 00:00:00,{t},2024-02-01 09:00:00,0,x,[],en,,1,"
                    f"2024-02-01 10:00:00\n" for i, t in enumerate(ids))

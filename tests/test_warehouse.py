@@ -19,6 +19,7 @@ HEADER = (",userid,username,acctdesc,location,following,followers,totaltweets,us
 
 
 def _dump(path, ids, day="2024-02-01"):
+    """A made-up dump for the test."""
     path.parent.mkdir(parents=True, exist_ok=True)
     body = "".join(
         f"{i},7,u7,,Kyiv,1,2,3,2015-06-01 00:00:00,{tid},{day} 09:00:00,0,\"text {tid}\",[],en,,1,"
