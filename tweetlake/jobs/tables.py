@@ -150,12 +150,18 @@ WITH RECURSIVE edges AS (
   SELECT DISTINCT user_id, username FROM (
     SELECT user_id, username FROM tweet_rows UNION ALL SELECT user_id, username FROM user_profiles)
   WHERE user_id IS NOT NULL AND username IS NOT NULL),
-links AS (SELECT DISTINCT a.user_id AS src, b.user_id AS dst FROM edges a JOIN edges b USING (username)),
-reach(src, dst) AS (
-  SELECT src, dst FROM links
+labels(user_id, label) USING KEY (user_id) AS (
+  SELECT user_id, min(user_id) FROM edges GROUP BY user_id
   UNION
-  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src)
-SELECT src AS user_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size FROM reach GROUP BY src
+  (WITH name_min AS (
+     SELECT e.username, min(l.label) AS m FROM recurring.labels l JOIN edges e ON e.user_id = l.user_id
+     GROUP BY e.username),
+   user_min AS (
+     SELECT e.user_id, min(n.m) AS m FROM edges e JOIN name_min n ON n.username = e.username
+     GROUP BY e.user_id)
+   SELECT u.user_id, u.m FROM user_min u JOIN recurring.labels l ON l.user_id = u.user_id
+   WHERE u.m < l.label))
+SELECT user_id, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size FROM labels
 """
 
 
