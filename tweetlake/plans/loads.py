@@ -7,10 +7,12 @@ A warehouse is a folder of tables:
 * ``ledger``: the files already loaded;
 * ``tweets``, ``users``, ``languages``: the normalised tables.
 
-Every load writes its data with dynamic partition overwrite keyed by source
-file and appends to the ledger last, so a crash between the two is repaired
-by rerunning: the file is still pending and its partitions are rewritten,
-never duplicated.  A rerun with nothing pending writes nothing.
+Every load appends to the ledger last, after its data, so a crash in between
+is repaired by rerunning with the files still pending.  The incremental and
+normalised loads write with dynamic partition overwrite keyed by source file,
+so a rerun rewrites a file's partitions instead of duplicating them; the daily
+refresh anti-joins against what is stored, so a rerun finds its tweets, users
+and languages already there.  A rerun with nothing pending writes nothing.
 """
 
 from __future__ import annotations
