@@ -125,3 +125,49 @@ def test_replayed_request_batch_is_applied_once(spark, tmp_path):
     table = warehouse.read_wide_table(spark, path)
     assert table.where(F.col("username") == "someone").count() == 1
     assert table.where(F.col("tweet_id") == 9).first()["text"] == "edited"
+
+
+def _raw_records(spark, rows):
+    from tweetlake.schemas import RAW_NAMES
+
+    cols = ["file_path", "line_no"] + RAW_NAMES
+    schema = "file_path string, line_no bigint, " + ", ".join(f"`{c}` string" for c in RAW_NAMES)
+    return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], schema)
+
+
+def _record(path, line, tid, uid, name, desc, extracted, lang="en"):
+    return {"file_path": path, "line_no": line, "_c0": str(line), "userid": str(uid), "username": name,
+            "acctdesc": desc, "usercreatedts": "2015-06-01 00:00:00", "tweetid": str(tid),
+            "tweetcreatedts": "2024-02-01 09:00:00", "retweetcount": "0", "text": f"t{tid}",
+            "hashtags": "[]", "language": lang, "extractedts": extracted}
+
+
+def test_daily_refresh_rerun_changes_nothing(spark, tmp_path):
+    wh = loads.Warehouse(str(tmp_path / "wh"))
+    from tweetlake.operators.lookup import split_tweets
+
+    split_tweets(wide_rows(spark, [{"tweet_id": 1, "created_at": T0}])).write.parquet(wh.tweets)
+    spark.createDataFrame([(7, None, "old", "d", 1, 1, 1, dt.datetime(2024, 1, 1))],
+                          "user_id bigint, user_created_at timestamp, username string, account_desc string, "
+                          "n_following bigint, n_followers bigint, n_total_tweets bigint, observed_at timestamp"
+                          ).write.parquet(wh.users)
+    spark.createDataFrame([("en", dt.datetime(2024, 1, 1))], "language string, first_seen timestamp"
+                          ).write.parquet(wh.languages)
+    records = _raw_records(spark, [
+        _record("d/1.csv", 2, 1, 7, "new", "d", "2024-02-01 10:00:00"),
+        _record("d/1.csv", 3, 2, 7, "new", "d", "2024-02-01 11:00:00", lang="uk"),
+        _record("d/1.csv", 4, 2, 7, "new", "d", "2024-02-01 10:30:00", lang="uk"),
+        _record("d/1.csv", 5, 3, 8, "eve", None, "2024-02-01 10:00:00"),
+    ])
+    first = loads.warehouse_refresh(spark, records, wh).collect()
+    assert sorted(r["tweet_id"] for r in first) == [2, 3]
+    assert [r["extracted_at"] for r in first if r["tweet_id"] == 2] == [dt.datetime(2024, 2, 1, 10, 30)]
+    users = sorted(tuple(r) for r in spark.read.parquet(wh.users).collect())
+    langs = sorted(tuple(r) for r in spark.read.parquet(wh.languages).collect())
+    assert sorted(u[2] for u in users) == ["eve", "new"]
+    assert [l[0] for l in langs] == ["en", "uk"]
+    second = loads.warehouse_refresh(spark, records, wh).collect()
+    assert second == []
+    assert sorted(tuple(r) for r in spark.read.parquet(wh.users).collect()) == users
+    assert sorted(tuple(r) for r in spark.read.parquet(wh.languages).collect()) == langs
+    assert spark.read.parquet(wh.tweets).count() == 3
