@@ -44,9 +44,20 @@ def with_partition(df: DataFrame) -> DataFrame:
                      source.cast("string").alias(SOURCE_COLUMN))
 
 
+def clustered(df: DataFrame) -> DataFrame:
+    """Rows grouped by partition before a partitioned write, so each partition gets few files.
+
+    The ``rebalance`` hint lets adaptive execution cluster rows by the
+    partition columns while still splitting a partition that holds a large
+    share of the rows over several tasks (and merging tiny ones).
+    """
+    return df.hint("rebalance", *PARTITION_COLUMNS)
+
+
 def create_wide_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new wide table at ``path``; fails if the folder already holds one."""
-    with_partition(df).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    (clustered(with_partition(df)).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS)
+     .parquet(path))
 
 
 def read_wide_table(spark: SparkSession, path: str, with_source: bool = False) -> DataFrame:
@@ -57,12 +68,12 @@ def read_wide_table(spark: SparkSession, path: str, with_source: bool = False) -
 
 def append_wide_rows(df: DataFrame, path: str) -> None:
     """Append rows to the wide table, each into its partition."""
-    with_partition(df).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
+    clustered(with_partition(df)).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def overwrite_wide_partitions(df: DataFrame, path: str) -> None:
     """Write rows so that every partition they fall in is replaced (dynamic partition overwrite)."""
-    (with_partition(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(with_partition(df)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
@@ -120,7 +131,7 @@ def rewrite_partitions(spark: SparkSession, path: str, ids: DataFrame,
     part = spark.read.parquet(path).where(_in_partitions(parts))
     changed = change(part.select(*WIDE_NAMES, F.col(SOURCE_COLUMN).cast("string").alias(SOURCE_COLUMN)))
     staging = scratch_folder(spark, "rewrite")
-    with_partition(changed).write.partitionBy(*PARTITION_COLUMNS).parquet(staging)
+    clustered(with_partition(changed)).write.partitionBy(*PARTITION_COLUMNS).parquet(staging)
     staged = spark.read.parquet(staging)
     kept = listed_partitions(staged)
     overwrite_wide_partitions(staged, path)
@@ -184,8 +195,8 @@ def _column_types(spark: SparkSession, path: str):
 def replace_wide_table(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
     """Replace the whole table with ``new_rows``, staged first since they are read from it."""
     staging = scratch_folder(spark, "replace")
-    with_partition(new_rows).write.partitionBy(*PARTITION_COLUMNS).parquet(staging)
+    clustered(with_partition(new_rows)).write.partitionBy(*PARTITION_COLUMNS).parquet(staging)
     staged = spark.read.parquet(staging)
-    (with_partition(staged).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (clustered(with_partition(staged)).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
     discard_scratch(spark, staging)
