@@ -71,9 +71,15 @@ def append_wide_rows(df: DataFrame, path: str) -> None:
     clustered(with_partition(df)).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
-def overwrite_wide_partitions(df: DataFrame, path: str) -> None:
-    """Write rows so that every partition they fall in is replaced (dynamic partition overwrite)."""
-    (clustered(with_partition(df)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def overwrite_wide_partitions(df: DataFrame, path: str, aligned: bool = False) -> None:
+    """Write rows so that every partition they fall in is replaced (dynamic partition overwrite).
+
+    ``aligned`` says the rows already come one partition per task (read from
+    a partitioned folder), so they need no rebalancing first.
+    """
+    rows = with_partition(df)
+    rows = rows if aligned else clustered(rows)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
@@ -130,11 +136,14 @@ def rewrite_partitions(spark: SparkSession, path: str, ids: DataFrame,
         return 0
     part = spark.read.parquet(path).where(_in_partitions(parts))
     changed = change(part.select(*WIDE_NAMES, F.col(SOURCE_COLUMN).cast("string").alias(SOURCE_COLUMN)))
+    # Rows are read one partition per task; when the change set is broadcast (the
+    # usual case for a batch of requests) they keep that alignment, so each
+    # partition is written by its own tasks without another shuffle.
     staging = scratch_folder(spark, "rewrite")
-    clustered(with_partition(changed)).write.partitionBy(*PARTITION_COLUMNS).parquet(staging)
+    with_partition(changed).write.partitionBy(*PARTITION_COLUMNS).parquet(staging)
     staged = spark.read.parquet(staging)
     kept = listed_partitions(staged)
-    overwrite_wide_partitions(staged, path)
+    overwrite_wide_partitions(staged, path, aligned=True)
     emptied = [p for p in parts if p not in kept]
     if emptied:
         clear_partitions(spark, path, emptied)
@@ -197,6 +206,6 @@ def replace_wide_table(spark: SparkSession, path: str, new_rows: DataFrame) -> N
     staging = scratch_folder(spark, "replace")
     clustered(with_partition(new_rows)).write.partitionBy(*PARTITION_COLUMNS).parquet(staging)
     staged = spark.read.parquet(staging)
-    (clustered(with_partition(staged)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (with_partition(staged).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
     discard_scratch(spark, staging)
