@@ -98,7 +98,6 @@ def incremental_load(spark: SparkSession, landing_dir: str, wh: Warehouse) -> Da
     if not files:
         return warehouse_rows(spark, wh, [])
     raw = csv_source.read_positional(spark, _absolute(landing_dir, files), landing_dir)
-    raw = csv_source.spread_records(raw, len(files))
     converted = conform.with_conversion(raw).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = converted.where(F.col("reason").isNull()).select(
         F.col("file_path").alias("source_file"), *[c for c in converted.columns
