@@ -69,3 +69,11 @@ def test_new_tweets_reduces_before_the_anti_join(spark, folder):
     # The batch was reduced and checkpointed; the final plan only reads the stored ids.
     assert "landing_records" not in text
     assert "ReadSchema: struct<tweet_id:bigint>" in text
+
+
+def test_scattered_partitioned_writes_are_rebalanced(spark, folder):
+    from tweetlake.plans import warehouse
+
+    rows = warehouse.with_partition(reads.tweet_rows(spark, folder))
+    text = plan(warehouse.clustered(rows))
+    assert "RebalancePartitions" in text or "REBALANCE_PARTITIONS_BY_COL" in text
