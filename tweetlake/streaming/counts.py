@@ -3,7 +3,9 @@
 The aggregation state holds one counter per key.  Each micro-batch emits the
 keys it changed (update mode), and the sink appends them with the batch id to
 a log.  The current counts are the log's latest row per key; a replayed batch
-appends the same values again, which changes no latest row.
+rewrites its own batch partition with the same values.  The log grows by the
+keys each batch changes; ``current_counts`` written to a new table is its
+compacted form.
 """
 
 from __future__ import annotations
