@@ -15,28 +15,29 @@ HEADER = (",userid,username,acctdesc,location,following,followers,totaltweets,us
 
 def test_manifest_pending_and_ledgers(spark, tmp_path):
     root = tmp_path / "landing"
-    for rel in ("a/240201.csv", "b/240201.csv", "240202.csv"):
+    for rel in ("a/240201.csv", "b/240201.csv", "240202.csv", "c d/x+y.csv"):
         (root / rel).parent.mkdir(parents=True, exist_ok=True)
         (root / rel).write_text(HEADER, encoding="utf-8")
     (root / "notes.txt").write_text("not a dump", encoding="utf-8")
     manifest = landing.list_files(spark, str(root))
     assert sorted(tuple(r) for r in manifest.collect()) == [
-        ("240202.csv", "240202.csv"), ("a/240201.csv", "240201.csv"), ("b/240201.csv", "240201.csv")]
+        ("240202.csv", "240202.csv"), ("a/240201.csv", "240201.csv"), ("b/240201.csv", "240201.csv"),
+        ("c d/x+y.csv", "x+y.csv")]
     ledger = spark.createDataFrame([("a/240201.csv", None), ("240201.csv", None), ("a/240201.csv", None)],
                                    "file_name string, loaded_at timestamp")
     pending = sorted(r["file"] for r in landing.pending_files(manifest, ledger).collect())
-    assert pending == ["240202.csv", "b/240201.csv"]
+    assert pending == ["240202.csv", "b/240201.csv", "c d/x+y.csv"]
 
     parquet_ledger = str(tmp_path / "ledger")
     assert landing.read_ledger(spark, parquet_ledger).count() == 0
     landing.record_loaded_files(manifest.select("file"), parquet_ledger)
-    assert landing.read_ledger(spark, parquet_ledger).count() == 3
+    assert landing.read_ledger(spark, parquet_ledger).count() == 4
 
     text_ledger = str(tmp_path / "ledger.txt")
     landing.write_text_ledger(manifest.select("file"), text_ledger)
     landing.write_text_ledger(spark.createDataFrame([("c/1.csv",)], "file string"), text_ledger)
     assert {r["file_name"] for r in landing.read_text_ledger(spark, text_ledger).collect()} == {
-        "240202.csv", "a/240201.csv", "b/240201.csv", "c/1.csv"}
+        "240202.csv", "a/240201.csv", "b/240201.csv", "c d/x+y.csv", "c/1.csv"}
 
 
 def test_raw_csv_by_header_and_inferred(spark, tmp_path):
