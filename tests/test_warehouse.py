@@ -171,3 +171,24 @@ def test_daily_refresh_rerun_changes_nothing(spark, tmp_path):
     assert sorted(tuple(r) for r in spark.read.parquet(wh.users).collect()) == users
     assert sorted(tuple(r) for r in spark.read.parquet(wh.languages).collect()) == langs
     assert spark.read.parquet(wh.tweets).count() == 3
+
+
+def test_normalized_load_with_zero_one_and_two_known_authors(spark, tmp_path):
+    records = _raw_records(spark, [
+        _record("d/1.csv", 2, 11, 1, "u1", None, "2024-02-01 10:00:00"),
+        _record("d/1.csv", 3, 12, 2, "u2", None, "2024-02-01 10:00:00"),
+        _record("d/2.csv", 2, 13, 3, "u3", None, "2024-02-02 10:00:00"),
+        _record("d/2.csv", 3, 14, 1, "u1", "later", "2024-02-02 10:00:00"),
+    ])
+    schema = ("user_id bigint, user_created_at timestamp, username string, account_desc string, "
+              "n_following bigint, n_followers bigint, n_total_tweets bigint, observed_at timestamp")
+    for known, expected in (([], {1, 2, 3}), ([1], {2, 3}), ([1, 2], {3})):
+        wh = loads.Warehouse(str(tmp_path / f"wh{len(known)}"))
+        users = spark.createDataFrame([(k, None, f"u{k}", None, None, None, None, T0) for k in known], schema)
+        written = loads.normalized_load(spark, records, wh, users).collect()
+        assert {r["user_id"] for r in written} == expected
+        # An author new in the first file keeps only that file's profiles.
+        assert all(r["account_desc"] is None for r in written if r["user_id"] == 1)
+        assert {r["user_id"] for r in spark.read.parquet(wh.known_ids).collect()} == expected
+        assert spark.read.parquet(wh.tweets).count() == 4
+        assert loads.normalized_load(spark, records, wh, users).count() == 0
