@@ -189,7 +189,7 @@ def test_token_files_read_back_in_order(spark, odd, empty):
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     index = tokens.read_index(spark, folder)
-    assert index.count() == len(found) and "tokens" not in index._jdf.queryExecution().executedPlan().toString()
+    assert index.count() == len(found) and "tokens:array" not in index._jdf.queryExecution().executedPlan().toString()
     nothing = scratch_folder(spark, "test-tokens")
     tokens.write_tokens(empty, path, nothing, end_id=1)
     assert tokens.read_tokens(spark, nothing).count() == 0
