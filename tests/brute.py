@@ -283,15 +283,10 @@ def apply_requests_table(requests, admins, stored):
             row = {c: None for c in WIDE}
             row.update(tweet_id=tid, username=r["username"], text=r["text"])
             table.append(row)
-    latest = {}
-    for rid, (s, tid) in st.items():
-        r = seen[rid]
-        if s == "applied" and r["op"] == "update":
-            if tid not in latest or r["seq"] > latest[tid]["seq"]:
-                latest[tid] = r
-    for row in table:
-        u = latest.get(row["tweet_id"])
-        if u:
+    updates = [(seen[rid]["seq"], tid, seen[rid]) for rid, (s, tid) in st.items()
+               if s == "applied" and seen[rid]["op"] == "update"]
+    for _, tid, u in sorted(updates, key=lambda x: x[0]):
+        for row in (r for r in table if r["tweet_id"] == tid):
             for c in ("username", "text", "location", "language", "favourite_count"):
                 if u[c] is not None:
                     row[c] = u[c]

@@ -33,8 +33,8 @@ def test_like_terms(spark):
     assert [r["id"] for r in lookup.by_location(df, "us").collect()] == [1]
     assert [r["id"] for r in lookup.by_location(df, "a_b").collect()] == [4]
     assert lookup.by_location(df, "").count() == 3
-    with pytest.raises(ValueError):
-        lookup.by_location(df, "a\\b")
+    # A backslash has no special meaning.
+    assert lookup.by_location(df, "a\\b").count() == 0
 
 
 def test_search_like_nulls_and_both_columns(spark):

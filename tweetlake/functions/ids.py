@@ -20,4 +20,4 @@ def derived_tweet_id(request_id: Column) -> Column:
 def parse_target_id(c: Column) -> Column:
     """A request's target tweet id: blanks trimmed, optional sign, ASCII digits, 64-bit range."""
     trimmed = F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
+    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))

@@ -16,14 +16,12 @@ _REGEX_FLAGS = "(?iud)"
 def contains_like(c: Column, term: str) -> Column:
     """``c LIKE '%term%'``: case-sensitive; ``%`` and ``_`` in the term stay wildcards.
 
-    The term is used as given, so a backslash would start an escape; such a
-    term is refused before planning, since its meaning differs between engines.
+    There is no escape character: a backslash stands for itself.
     """
     if term is None:
         raise ValueError("a search term is required")
-    if "\\" in term:
-        raise ValueError("a LIKE term may not contain a backslash")
-    return c.like(f"%{term}%")
+    escaped = term.replace("\\", "\\\\")
+    return c.like(f"%{escaped}%")
 
 
 def regex_pattern(pattern: str) -> str:

@@ -122,6 +122,15 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return best.select("tweet_id", *[F.col(f"u.{c}").alias(f"new_{c}") for c in UPDATABLE])
 
 
+def merged_updates(updates: DataFrame) -> DataFrame:
+    """Per target id, what all its updates in seq order leave: each field's last value that is not null."""
+    parsed = updates.select(parse_target_id(F.col("tweet_id")).alias("tweet_id"), "seq", *UPDATABLE)
+    last = [
+        F.max(F.when(F.col(c).isNotNull(), F.struct("seq", c)))[c].alias(f"new_{c}") for c in UPDATABLE
+    ]
+    return parsed.where(F.col("tweet_id").isNotNull()).groupBy("tweet_id").agg(*last)
+
+
 def apply_updates(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Stored rows with each changed tweet's non-null new values replacing the old ones."""
     joined = stored.join(changes, "tweet_id", "left")

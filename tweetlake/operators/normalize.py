@@ -119,8 +119,8 @@ def hashtag_table(df: DataFrame) -> DataFrame:
         "tweet_id",
         F.col("position").cast("int").alias("position"),
         F.col("e.text").alias("tag"),
-        F.col("e.indices")[0].alias("start_index"),
-        F.col("e.indices")[1].alias("end_index"),
+        F.get("e.indices", F.lit(0)).alias("start_index"),
+        F.get("e.indices", F.lit(1)).alias("end_index"),
     )
     return table.distinct()
 
@@ -159,9 +159,10 @@ def new_tweets(accepted: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def batch_snapshots(accepted: DataFrame) -> DataFrame:
-    """Per batch author: the profile of the record with the largest extracted_at, then tweet_id."""
+    """Per batch author: the profile of the record with the largest extracted_at, then tweet_id, username, description."""
     key = F.struct(
         F.col("extracted_at").alias("k0"), F.col("tweet_id").alias("k1"),
+        F.col("username").alias("k2"), F.col("account_desc").alias("k3"),
         *[F.col(c) for c in PROFILE_NAMES], F.col("extracted_at"),
     )
     best = accepted.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
@@ -196,7 +197,14 @@ def upsert_users(users: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def upserted_users_table(users: DataFrame, actions: DataFrame) -> DataFrame:
-    """The users table after ``upsert_users``: inserts added, updated authors' snapshots replaced."""
+    """The users table after ``upsert_users``: inserts added, updated authors' latest snapshots replaced.
+
+    Older snapshots stay: they hold the names an account used before.
+    """
     changed = actions.where(F.col("action").isin("insert", "update"))
-    kept = users.join(changed.select("user_id"), "user_id", "left_anti")
+    touched = users.join(changed.select("user_id"), "user_id", "left_semi")
+    shown = ("user_id", "observed_at", "username", "account_desc")
+    latest = latest_user_profiles(touched).select(*[F.col(c).alias(f"old_{c}") for c in shown])
+    same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in shown]
+    kept = users.join(latest, same, "left_anti")
     return kept.select(*USER_NAMES).unionByName(changed.select(*USER_NAMES))

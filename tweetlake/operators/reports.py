@@ -102,7 +102,7 @@ def _vagueness(text, pattern: str):
 
 
 def search_report(df: DataFrame, pattern: str, limit: int | None = None,
-                  top_words: int = 20) -> DataFrame:
+                  top_words: int | None = None) -> DataFrame:
     """One response for a search: hit list, languages, top words and per-hit vagueness.
 
     The hits are found in one scan and checkpointed to the shared folder;
@@ -110,14 +110,16 @@ def search_report(df: DataFrame, pattern: str, limit: int | None = None,
     response is a long table with a ``section`` column, so no part of it is
     gathered into a single row or task:
 
-    * ``hit``: the first ``limit`` detail results (default 3), with their vagueness;
+    * ``hit``: the detail results, with their vagueness (the first ``limit`` if given);
     * ``language``: every language among all hits with its count;
-    * ``word``: the ``top_words`` most frequent words over all hits;
+    * ``word``: every word over all hits with its count (the ``top_words`` most frequent if given);
     * ``summary``: the number of hits and their mean vagueness.
     """
     hits = cut_lineage(regex_hits(df, pattern).select(
         "tweet_id", "row_id", "user_id", "text", "created_at", "language"))
-    listed = limit_rows(project_detail(hits), limit, default=DETAIL_LIMIT)
+    listed = project_detail(hits)
+    if limit is not None:
+        listed = limit_rows(listed, limit, default=DETAIL_LIMIT)
     hit_rows = listed.select(
         F.lit("hit").alias("section"), F.col("tweet_id"), F.col("user_id"), F.col("text"),
         F.col("posted_time"), F.col("language"), F.lit(None).cast("string").alias("word"),
@@ -132,8 +134,9 @@ def search_report(df: DataFrame, pattern: str, limit: int | None = None,
         F.lit(None).cast("double").alias("vagueness"),
     )
     words_found = hits.select(F.explode(lower_words(F.col("text"))).alias("word"))
-    top = words_found.groupBy("word").agg(F.count(F.lit(1)).alias("frequency")).orderBy(
-        F.col("frequency").desc(), F.col("word")).limit(int(top_words))
+    top = words_found.groupBy("word").agg(F.count(F.lit(1)).alias("frequency"))
+    if top_words is not None:
+        top = top.orderBy(F.col("frequency").desc(), F.col("word")).limit(int(top_words))
     word_rows = top.select(
         F.lit("word").alias("section"), F.lit(None).cast("bigint").alias("tweet_id"),
         F.lit(None).cast("bigint").alias("user_id"), F.lit(None).cast("string").alias("text"),

@@ -65,7 +65,7 @@ def apply_requests(spark: SparkSession, path: str, requests: DataFrame, admins:
     """Validate, authorise and apply a request batch to the wide table; returns the statuses.
 
     Adds are written first, then the partitions holding update or delete
-    targets are rewritten once with the latest update per id applied and the
+    targets are rewritten once with all updates applied in order and the
     deleted ids removed.  Replaying a batch changes nothing more: its adds are
     then duplicates, and updates and deletes are idempotent.
 
@@ -74,7 +74,7 @@ def apply_requests(spark: SparkSession, path: str, requests: DataFrame, admins:
     reused if the batch runs again, and the added rows go to the partition
     ``source_file = batch_tag``, which a replay overwrites instead of appending.
     """
-    if outcomes_path and path_exists(spark, outcomes_path):
+    if outcomes_path and path_exists(spark, f"{outcomes_path}/_SUCCESS"):
         outcomes = spark.read.parquet(outcomes_path)
     else:
         stored = warehouse.read_wide_table(spark, path)
@@ -91,7 +91,7 @@ def apply_requests(spark: SparkSession, path: str, requests: DataFrame, admins:
     else:
         warehouse.overwrite_wide_partitions(
             adds.withColumn(warehouse.SOURCE_COLUMN, F.lit(batch_tag)), path)
-    updates = ops.latest_updates(
+    updates = ops.merged_updates(
         applied.where(F.col("op") == "update").select(
             F.col("tweet_id").cast("string").alias("tweet_id"), "seq", *ops.UPDATABLE
         )

@@ -28,13 +28,17 @@ from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from tweetlake.schemas import WIDE_NAMES
+from tweetlake.schemas import WIDE_NAMES, WIDE_SCHEMA
 from tweetlake.session import discard_scratch, scratch_folder
 
 DATE_COLUMN = "created_date"
 SOURCE_COLUMN = "source_file"
 PARTITION_COLUMNS = [DATE_COLUMN, SOURCE_COLUMN]
+# Declared, so that a table without any rows or files reads as empty.
+STORED_SCHEMA = StructType([*WIDE_SCHEMA.fields, StructField(DATE_COLUMN, DateType()),
+                            StructField(SOURCE_COLUMN, StringType())])
 
 
 def with_partition(df: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def create_wide_table(df: DataFrame, path: str) -> None:
 def read_wide_table(spark: SparkSession, path: str, with_source: bool = False) -> DataFrame:
     """The 18 wide-table columns of the table at ``path`` (and ``source_file`` if asked)."""
     source = [F.col(SOURCE_COLUMN).cast("string").alias(SOURCE_COLUMN)] if with_source else []
-    return spark.read.parquet(path).select(*source, *WIDE_NAMES)
+    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*source, *WIDE_NAMES)
 
 
 def append_wide_rows(df: DataFrame, path: str) -> None:
@@ -94,7 +98,7 @@ def affected_partitions(spark: SparkSession, path: str, ids: DataFrame) -> list[
     most ``ID_LIST_MAX``, they become an IN filter that Parquet row-group
     statistics can skip on; otherwise the id column is semi-joined.
     """
-    table = spark.read.parquet(path).select(
+    table = spark.read.schema(STORED_SCHEMA).parquet(path).select(
         "tweet_id", F.col(DATE_COLUMN).cast("date").alias(DATE_COLUMN),
         F.col(SOURCE_COLUMN).cast("string").alias(SOURCE_COLUMN))
     targets = ids.select("tweet_id").where(F.col("tweet_id").isNotNull()).distinct()
@@ -134,7 +138,7 @@ def rewrite_partitions(spark: SparkSession, path: str, ids: DataFrame,
     parts = affected_partitions(spark, path, ids)
     if not parts:
         return 0
-    part = spark.read.parquet(path).where(_in_partitions(parts))
+    part = spark.read.schema(STORED_SCHEMA).parquet(path).where(_in_partitions(parts))
     changed = change(part.select(*WIDE_NAMES, F.col(SOURCE_COLUMN).cast("string").alias(SOURCE_COLUMN)))
     # Rows are read one partition per task; when the change set is broadcast (the
     # usual case for a batch of requests) they keep that alignment, so each
@@ -185,7 +189,7 @@ def clear_partitions(spark: SparkSession, path: str, parts: list[tuple]) -> None
     )
     try:
         view = f"{name}_rows"
-        schema = spark.read.parquet(path).select(*WIDE_NAMES).schema
+        schema = spark.read.schema(STORED_SCHEMA).parquet(path).select(*WIDE_NAMES).schema
         spark.createDataFrame([], schema).createOrReplaceTempView(view)
         for date, source in parts:
             spark.sql(
@@ -197,7 +201,7 @@ def clear_partitions(spark: SparkSession, path: str, parts: list[tuple]) -> None
 
 
 def _column_types(spark: SparkSession, path: str):
-    schema = spark.read.parquet(path).select(*WIDE_NAMES).schema
+    schema = spark.read.schema(STORED_SCHEMA).parquet(path).select(*WIDE_NAMES).schema
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 

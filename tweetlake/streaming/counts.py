@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tweetlake.functions.hashtags import parse_hashtags
+from tweetlake.streaming import NO_FILE_TOO_OLD
 
 
 def table_stream(spark: SparkSession, source_dir: str, schema,
@@ -24,7 +25,7 @@ def table_stream(spark: SparkSession, source_dir: str, schema,
     By default each micro-batch takes every file that has arrived, so files
     are read in parallel; ``files_per_batch`` caps a batch's size.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", NO_FILE_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)

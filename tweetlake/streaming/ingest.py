@@ -12,6 +12,7 @@ from tweetlake.plans.loads import Warehouse, write_rejects
 from tweetlake.schemas import RAW_NAMES, RAW_SCHEMA
 from tweetlake.sources.csv import CSV_READ_OPTIONS
 from tweetlake.sources.landing import relative_to
+from tweetlake.streaming import NO_FILE_TOO_OLD
 
 
 def landing_stream(spark: SparkSession, landing_dir: str,
@@ -22,7 +23,7 @@ def landing_stream(spark: SparkSession, landing_dir: str,
     default a micro-batch takes every dump that has arrived, so dumps are
     read in parallel.  ``files_per_batch`` caps a batch's size.
     """
-    reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(RAW_SCHEMA)
+    reader = spark.readStream.options(**CSV_READ_OPTIONS, maxFileAge=NO_FILE_TOO_OLD).schema(RAW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.csv(landing_dir)
