@@ -12,11 +12,13 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ LAYOUT = {
 }
 #: The part of a tokenizer file by which white space separates words for good and letters stand apart from the rest.
 _SPLIT = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
+#: The same for a word without an apostrophe.
+_PARTS = regex.compile(r"\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 #: Latin letters end here; NFC leaves a word of them alone.
 _LATIN = "ɐ"
 
@@ -49,30 +53,38 @@ def _byte_characters() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Encodes columns of texts with a tokenizer file, each distinct word once where the tokenizer allows it."""
+    """Encodes columns of texts with a tokenizer file; where the tokenizer allows it, each distinct run of letters once."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         steps = json.loads(definition)
+        special = [t["content"] for t in steps["added_tokens"]]
         self.by_word = (
             json.dumps(_SPLIT) in json.dumps(steps["pre_tokenizer"])
             and [s["type"] for s in (steps["normalizer"] or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
-            and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in steps["added_tokens"])
+            and not any(t["lstrip"] or t["rstrip"] for t in steps["added_tokens"])
+            and not any(" " in content or content.isalpha() for content in special)
         )
+        self.whole = regex.compile("|".join(["'", *map(regex.escape, special)]), regex.IGNORECASE)
         self.characters = _byte_characters()
-        self.words = Memo(lambda w: np.array(self._word(w), "<u4").tobytes(), 1_000_000)
-
-    def _word(self, word: str) -> list[int]:
-        core = word.rstrip(",.")
-        if core.isalpha() and core.lower().isalpha() and max(core) < _LATIN and len(word) - len(core) < 2:
-            # One run of letters reaches the model as it is, lower-cased; a closing mark is a word of its own.
-            letters = "".join([self.characters[b] for b in core.lower().encode()])
-            ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
-            return ids + (self._word_ids(word[-1]) if core != word else [])
-        return self._word_ids(word)
-
-    def _word_ids(self, word: str) -> list[int]:
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+        self.parts = Memo(lambda part: array("I", self._ids(part)).tobytes(), 1_000_000)
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word, 4 bytes each."""
+        lower = word.lower()
+        if max(lower, default="") < _LATIN and lower.isprintable():
+            if lower.isalpha():
+                return self.parts[lower]
+            if not self.whole.search(lower):
+                return b"".join([self.parts[part] for part in _PARTS.findall(lower)])
+        return self.parts[word]
+
+    def _ids(self, part: str) -> list[int]:
+        if part.isalpha() and max(part) < _LATIN and part == part.lower():
+            # Letters in lower case reach the model as they are.
+            letters = part if part.isascii() else "".join([self.characters[b] for b in part.encode()])
+            return [t.id for t in self.tokenizer.model.tokenize(letters)]
+        return self.tokenizer.encode(part, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, and the number of ids of each text."""
@@ -80,7 +92,7 @@ class TextEncoder:
             found = [e.ids for e in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
             return np.array([i for ids in found for i in ids], "u4"), np.array([len(ids) for ids in found], "i8")
         table = WordTable(pc.replace_substring(texts, "\n", " "))
-        parts = [self.words[w] for w in table.words]
+        parts = [self._word(w) for w in table.words]
         at, each = table.spread(parts)
         ends = np.concatenate([[0], np.cumsum(each)])[table.offsets]
         return np.frombuffer(b"".join(parts), "<u4")[at], np.diff(ends)
