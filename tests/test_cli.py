@@ -2,7 +2,9 @@
 
 import os
 
+from tests.test_warehouse import _dump
 from tweetlake.__main__ import available_jobs, main
+from tweetlake.plans.warehouse import read_wide_table
 
 
 def test_every_job_is_listed(capsys):
@@ -17,3 +19,12 @@ def test_job_writes_its_result(spark, data_root, tmp_path):
     assert main(["language_frequency", os.path.join(data_root, "sf0.001"), "--output", out]) == 0
     rows = spark.read.parquet(out).collect()
     assert rows and set(rows[0].asDict()) == {"language", "frequency"}
+
+
+def test_loads_run_from_the_command_line(spark, tmp_path):
+    landing = tmp_path / "landing"
+    _dump(landing / "240201.csv", [1, 2])
+    for load in ("incremental_load", "stream_ingest"):
+        root = str(tmp_path / load)
+        assert main([load, str(landing), "--warehouse", root]) == 0
+        assert read_wide_table(spark, f"{root}/tweets_wide").count() == 2

@@ -192,3 +192,23 @@ def test_normalized_load_with_zero_one_and_two_known_authors(spark, tmp_path):
         assert {r["user_id"] for r in spark.read.parquet(wh.known_ids).collect()} == expected
         assert spark.read.parquet(wh.tweets).count() == 4
         assert loads.normalized_load(spark, records, wh, users).count() == 0
+
+
+def test_second_normalized_load_knows_the_authors_of_the_first(spark, tmp_path):
+    wh = loads.Warehouse(str(tmp_path / "wh"))
+    users = spark.createDataFrame([], "user_id bigint")
+    days = [_record("d/1.csv", 2, 11, 1, "u1", None, "2024-02-01 10:00:00"),
+            _record("d/2.csv", 2, 12, 1, "u1", "later", "2024-02-02 10:00:00"),
+            _record("d/2.csv", 3, 13, 2, "u2", None, "2024-02-02 10:00:00")]
+    found = [{r["user_id"] for r in loads.normalized_load(spark, _raw_records(spark, days[:n]), wh, users).collect()}
+             for n in (1, 3)]
+    assert found == [{1}, {2}]
+
+
+def test_thousands_of_partitions_make_one_flat_partition_filter(spark, tmp_path):
+    path = str(tmp_path / "wide")
+    rows = wide_rows(spark, [{"tweet_id": 1, "created_at": T0}, {"tweet_id": 2, "created_at": T0}, {"tweet_id": 3}])
+    warehouse.create_wide_table(rows.withColumn("source_file", F.when(F.col("tweet_id") == 1, F.lit("s/1.csv"))), path)
+    parts = [(T0.date(), f"s/{i}.csv") for i in range(1, 5001)] + [(None, None)]
+    table = spark.read.schema(warehouse.STORED_SCHEMA).parquet(path).where(warehouse._in_partitions(parts))
+    assert sorted(r["tweet_id"] for r in table.collect()) == [1, 3]

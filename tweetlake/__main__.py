@@ -1,11 +1,13 @@
 """Run a job from the command line.
 
     python -m tweetlake JOB TABLES_DIR [--output PATH] [--format parquet|json|csv] [--show N]
+    python -m tweetlake incremental_load|stream_ingest LANDING_DIR --warehouse ROOT
 
 ``JOB`` is the name of a function in ``tweetlake.jobs.reads``, ``.tables`` or
 ``.exports``; ``python -m tweetlake --list`` prints them.  With ``--output``
 the result is written there (the folder must not exist yet); otherwise the
-first rows are printed.
+first rows are printed.  The two loads bring the landing files that are not
+loaded yet into the warehouse at ``ROOT``.
 """
 
 from __future__ import annotations
@@ -14,7 +16,12 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tweetlake.jobs import exports, reads, tables
+from tweetlake.plans.loads import Warehouse, incremental_load
+from tweetlake.plans.warehouse import read_wide_table
+from tweetlake.streaming import ingest
 
 _MODULES = (reads, tables, exports)
 _HELPERS = {"tweet_rows", "user_profiles"}
@@ -30,10 +37,20 @@ def available_jobs() -> dict:
     return jobs
 
 
+def stream_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse) -> DataFrame:
+    """Load the files that arrived since the last run as a stream, then return the stored tweets."""
+    ingest.stream_ingest(spark, landing_dir, wh, wh.table("ingest_checkpoint")).awaitTermination()
+    return read_wide_table(spark, wh.wide)
+
+
+LOADS = {"incremental_load": incremental_load, "stream_ingest": stream_ingest}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tweetlake", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
+    parser.add_argument("--warehouse")
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=20)
@@ -41,17 +58,20 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list:
-        for name, fn in sorted(jobs.items()):
+        for name, fn in sorted((jobs | LOADS).items()):
             print(f"{name:40s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
-    if args.job not in jobs or not args.tables_dir:
+    if args.job not in jobs | LOADS or not args.tables_dir:
         parser.error("give a job name (see --list) and a folder of tables")
-
-    from pyspark.sql import SparkSession
+    if args.job in LOADS and not args.warehouse:
+        parser.error("a load needs --warehouse")
 
     spark = (SparkSession.builder.appName(f"tweetlake-{args.job}")
              .config("spark.sql.session.timeZone", "UTC").getOrCreate())
-    result = jobs[args.job](spark, args.tables_dir)
+    if args.job in LOADS:
+        result = LOADS[args.job](spark, args.tables_dir, Warehouse(args.warehouse))
+    else:
+        result = jobs[args.job](spark, args.tables_dir)
     if args.output:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlake.functions.text import lower_words
+from tweetlake.operators.normalize import stored_among
 from tweetlake.session import bounded_broadcast, cut_lineage
 
 UNKNOWN_LANGUAGE = "und"
@@ -39,14 +40,17 @@ def labelled_tweets(df: DataFrame) -> DataFrame:
 
 
 def unlabelled_tweets(df: DataFrame) -> DataFrame:
-    """One row per tweet id whose rows all lack a language and that has text: ``tweet_id, user_id, text``."""
-    per_id = df.where(F.col("tweet_id").isNotNull()).groupBy("tweet_id").agg(
-        F.max("language").alias("any_language"), F.max("text").alias("text"),
-        F.max("user_id").alias("user_id"),
-    )
-    return per_id.where(F.col("any_language").isNull() & F.col("text").isNotNull()).select(
-        "tweet_id", "user_id", "text"
+    """One row per tweet id whose rows all lack a language and that has text: ``tweet_id, user_id, text``.
+
+    Only rows without a language are grouped; of the others just the ids are
+    read, to drop tweets that another extraction labels.
+    """
+    bare = cut_lineage(
+        df.where(F.col("tweet_id").isNotNull() & F.col("language").isNull()).groupBy("tweet_id")
+        .agg(F.max("text").alias("text"), F.max("user_id").alias("user_id")).where(F.col("text").isNotNull())
     )
+    labelled = stored_among(df.where(F.col("language").isNotNull()), bare)
+    return bare.join(labelled, "tweet_id", "left_anti").select("tweet_id", "user_id", "text")
 
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
@@ -77,9 +81,11 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
 
 
 def predict_language(model: LanguageModel, targets: DataFrame) -> DataFrame:
-    """``tweet_id, language`` for every target ``(tweet_id, user_id, text)``."""
-    toks = targets.select("tweet_id", F.explode(lower_words(F.col("text"))).alias("word"))
-    n_tokens = targets.select("tweet_id", F.size(lower_words(F.col("text"))).alias("n_tokens"))
+    """``tweet_id, language`` for every target ``(tweet_id, user_id, text)``; words count where the author tells nothing."""
+    targets = targets.join(model.author_language, "user_id", "left")
+    by_text = targets.where(F.col("a_language").isNull())
+    toks = by_text.select("tweet_id", F.explode(lower_words(F.col("text"))).alias("word"))
+    n_tokens = by_text.select("tweet_id", F.size(lower_words(F.col("text"))).alias("n_tokens"))
     lang = bounded_broadcast(model.language_scores)
     seen = toks.join(model.word_scores, "word").groupBy("tweet_id", "language").agg(
         F.sum("log_count").alias("s")
@@ -91,11 +97,7 @@ def predict_language(model: LanguageModel, targets: DataFrame) -> DataFrame:
     text_pick = scored.groupBy("tweet_id").agg(
         F.max(F.struct(F.col("score"), F.col("language"))).alias("b")
     ).select("tweet_id", F.col("b.language").alias("t_language"))
-    joined = (
-        targets.select("tweet_id", "user_id")
-        .join(model.author_language, "user_id", "left")
-        .join(text_pick, "tweet_id", "left")
-    )
+    joined = targets.select("tweet_id", "a_language").join(text_pick, "tweet_id", "left")
     fallback = F.lit(model.fallback).cast("string")
     return joined.select(
         "tweet_id",

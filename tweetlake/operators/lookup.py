@@ -15,6 +15,7 @@ from tweetlake.functions.hashtags import tag_texts
 from tweetlake.functions.intervals import in_interval
 from tweetlake.functions.text import contains_like, matches_regex
 from tweetlake.schemas import DETAIL_TIME_FORMAT, TWEET_NAMES
+from tweetlake.session import bounded_broadcast
 
 DEFAULT_LIMIT = 1000
 DETAIL_LIMIT = 3
@@ -139,11 +140,12 @@ def user_timeline(users: DataFrame, tweets: DataFrame, username: str,
     """Tweets of every account that has held ``username``, under any name it posted with.
 
     The account ids come from the users table; the semi-join keeps each tweet
-    row once however many snapshots an id has.  Hashtags become the list of
-    tag texts (null when the stored text does not parse).
+    row once however many snapshots an id has, and the few ids are broadcast,
+    so tweets are not shuffled.  Hashtags become the list of tag texts (null
+    when the stored text does not parse).
     """
-    ids = users.where(F.col("username") == F.lit(username)).select("user_id")
-    rows = tweets.join(ids, "user_id", "left_semi")
+    ids = users.where(F.col("username") == F.lit(username)).select("user_id").distinct()
+    rows = tweets.join(bounded_broadcast(ids), "user_id", "left_semi")
     out = rows.select(
         "tweet_id", "user_id", "username", "text",
         tag_texts(F.col("hashtags")).alias("hashtags"), "created_at",

@@ -29,6 +29,7 @@ from tweetlake.plans import warehouse
 from tweetlake.plans.changes import materialise, upsert_users_table
 from tweetlake.schemas import PROFILE_NAMES, TWEET_NAMES, WIDE_SCHEMA
 from tweetlake.sources import csv as csv_source
+from tweetlake.session import path_exists
 from tweetlake.sources import landing
 
 
@@ -144,9 +145,10 @@ def normalized_load(spark: SparkSession, records: DataFrame, wh: Warehouse,
     """Split the pending records into the tweets table and new user profiles; returns the profiles.
 
     ``records`` are raw landing records with ``file_path`` and ``line_no``;
-    ``users`` are the profiles known before the load.  Tweets (every accepted
-    record's 11 tweet columns, repeats kept), new profiles and the ids each
-    file adds to the known ids are written with dynamic overwrite keyed by
+    ``users`` are the profiles known before the first load; the ids that
+    earlier loads added to the known ids count as known too.  Tweets (every
+    accepted record's 11 tweet columns, repeats kept), new profiles and the ids
+    each file adds to the known ids are written with dynamic overwrite keyed by
     file, then the files go to the ledger.
     """
     ledger = landing.read_ledger(spark, wh.ledger)
@@ -155,7 +157,13 @@ def normalized_load(spark: SparkSession, records: DataFrame, wh: Warehouse,
     accepted = materialise(conform.accepted_records(pending), "accepted")
     (accepted.select(F.col("file_path").alias("source_file"), *TWEET_NAMES).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(wh.tweets))
-    profiles = materialise(first_file_profiles(accepted, users), "new-profiles")
+    known = users.select("user_id")
+    if path_exists(spark, wh.known_ids):
+        added = spark.read.schema("user_id bigint, source_file string").parquet(wh.known_ids)
+        # Ids of a file that is still pending come from an interrupted load, which this one repeats.
+        known = known.unionByName(added.join(done, F.col("source_file") == F.col("file_path"), "left_semi")
+                                  .select("user_id"))
+    profiles = materialise(first_file_profiles(accepted, known), "new-profiles")
     (profiles.withColumnRenamed("file_path", "source_file").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(wh.users))
     (profiles.select(F.col("file_path").alias("source_file"), "user_id").distinct().write

@@ -111,21 +111,9 @@ def affected_partitions(spark: SparkSession, path: str, ids: DataFrame) -> list[
 
 
 def _in_partitions(parts: list[tuple]):
-    """A predicate on the partition columns only, grouped by source so pruning stays cheap."""
-    by_source: dict = {}
-    for date, source in parts:
-        by_source.setdefault(source, []).append(date)
-    cond = F.lit(False)
-    for source, dates in by_source.items():
-        date_col = F.col(DATE_COLUMN).cast("date")
-        known = [d for d in dates if d is not None]
-        on_date = date_col.isin(known) if known else F.lit(False)
-        if any(d is None for d in dates):
-            on_date = on_date | date_col.isNull()
-        src = F.col(SOURCE_COLUMN).cast("string")
-        on_source = src.isNull() if source is None else (src == F.lit(source))
-        cond = cond | (on_source & on_date)
-    return cond
+    """One flat ``IN`` over the partition columns alone, so Spark prunes by it however many partitions there are."""
+    date, source = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PARTITION_COLUMNS)
+    return F.concat(date, F.lit("/"), source).isin([f"{d or ''}/{s or ''}" for d, s in parts])
 
 
 def rewrite_partitions(spark: SparkSession, path: str, ids: DataFrame,

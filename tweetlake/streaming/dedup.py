@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tweetlake.session import path_exists
-
 from tweetlake.operators import conform
+from tweetlake.operators.normalize import stored_among
 from tweetlake.schemas import TWEET_NAMES
+from tweetlake.session import cut_lineage, path_exists
 
 _KEY = ["extracted_at", "file_path", "line_no"]
 
@@ -32,11 +32,12 @@ def earliest_per_tweet(records: DataFrame) -> DataFrame:
     return accepted.groupBy("tweet_id").agg(F.min(key).alias("e"))
 
 
-def _emit(batch: DataFrame, batch_id: int, stored_ids: DataFrame, log_dir: str,
+def _emit(batch: DataFrame, batch_id: int, stored: DataFrame, log_dir: str,
           spark: SparkSession) -> None:
-    rows = batch.select(*[F.col(f"e.t_{c}").alias(c) for c in TWEET_NAMES],
-                        *[F.col(f"e.{c}").alias(c) for c in _KEY[1:]])
-    fresh = rows.join(stored_ids, "tweet_id", "left_anti")
+    # Checkpointed, as the batch is read twice: for its ids among the stored ones, and for the rows.
+    rows = cut_lineage(batch.select(*[F.col(f"e.t_{c}").alias(c) for c in TWEET_NAMES],
+                                    *[F.col(f"e.{c}").alias(c) for c in _KEY[1:]]))
+    fresh = rows.join(stored_among(stored, rows), "tweet_id", "left_anti")
     if path_exists(spark, log_dir):
         logged = spark.read.parquet(log_dir).select("tweet_id", *_KEY)
         fresh = fresh.join(logged, ["tweet_id", *_KEY], "left_anti")
@@ -47,9 +48,8 @@ def _emit(batch: DataFrame, batch_id: int, stored_ids: DataFrame, log_dir: str,
 def stream_new_tweets(spark: SparkSession, records: DataFrame, stored: DataFrame, log_dir: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start emitting new tweets from a stream of raw landing records into ``log_dir``."""
-    stored_ids = stored.select("tweet_id").where(F.col("tweet_id").isNotNull()).distinct()
     writer = (earliest_per_tweet(records).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: _emit(df, bid, stored_ids, log_dir, spark))
+              .foreachBatch(lambda df, bid: _emit(df, bid, stored, log_dir, spark))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
