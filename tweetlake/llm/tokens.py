@@ -65,17 +65,18 @@ class TextEncoder:
             and not any(t["lstrip"] or t["rstrip"] for t in steps["added_tokens"])
             and not any(" " in content or content.isalpha() for content in special)
         )
-        self.whole = regex.compile("|".join(["'", *map(regex.escape, special)]), regex.IGNORECASE)
+        # A word with one of these may hold a contraction or a special token and goes to the tokenizer whole.
+        self.marks = {"'", *(c for content in special for c in content if not c.isalpha())} if self.by_word else set()
         self.characters = _byte_characters()
         self.parts = Memo(lambda part: array("I", self._ids(part)).tobytes(), 1_000_000)
 
     def _word(self, word: str) -> bytes:
         """The ids of a word, 4 bytes each."""
         lower = word.lower()
-        if max(lower, default="") < _LATIN and lower.isprintable():
+        if lower.isascii() or max(lower) < _LATIN:
             if lower.isalpha():
                 return self.parts[lower]
-            if not self.whole.search(lower):
+            if lower.isprintable() and self.marks.isdisjoint(lower):
                 return b"".join([self.parts[part] for part in _PARTS.findall(lower)])
         return self.parts[word]
 
