@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, admin_rows, request_rows, wide_rows
+from tests.test_plans import plan
 from tweetlake.plans import changes as change_plans
 from tweetlake.plans import loads, warehouse
 from tweetlake.sources import landing
@@ -205,6 +206,16 @@ def test_second_normalized_load_knows_the_authors_of_the_first(spark, tmp_path):
     assert found == [{1}, {2}]
 
 
+def test_interval_opens_only_the_partitions_of_its_days(spark, tmp_path):
+    path = str(tmp_path / "wide")
+    days = [{"tweet_id": i, "created_at": T0 + dt.timedelta(days=i)} for i in range(4)]
+    warehouse.create_wide_table(wide_rows(spark, [*days, {"tweet_id": 9}]), path)
+    table = warehouse.read_wide_table(spark, path, created=(T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)))
+    assert sorted(r["tweet_id"] for r in table.collect()) == [1, 2]
+    scan = next(line for line in plan(table).splitlines() if line.startswith("PartitionFilters"))
+    assert "created_date" in scan
+
+
 def test_thousands_of_partitions_make_one_flat_partition_filter(spark, tmp_path):
     path = str(tmp_path / "wide")
     rows = wide_rows(spark, [{"tweet_id": 1, "created_at": T0}, {"tweet_id": 2, "created_at": T0}, {"tweet_id": 3}])

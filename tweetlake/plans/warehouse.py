@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from tweetlake.functions.intervals import in_interval, parse_bound
 from tweetlake.schemas import WIDE_NAMES, WIDE_SCHEMA
 from tweetlake.session import discard_scratch, scratch_folder
 
@@ -64,10 +65,20 @@ def create_wide_table(df: DataFrame, path: str) -> None:
      .parquet(path))
 
 
-def read_wide_table(spark: SparkSession, path: str, with_source: bool = False) -> DataFrame:
-    """The 18 wide-table columns of the table at ``path`` (and ``source_file`` if asked)."""
+def read_wide_table(spark: SparkSession, path: str, with_source: bool = False,
+                    created: tuple | None = None) -> DataFrame:
+    """The 18 wide-table columns of the table at ``path`` (and ``source_file`` if asked).
+
+    ``created`` is a closed interval ``(start, end)`` of creation times; only
+    the partitions of its days are then opened.
+    """
     source = [F.col(SOURCE_COLUMN).cast("string").alias(SOURCE_COLUMN)] if with_source else []
-    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*source, *WIDE_NAMES)
+    table = spark.read.schema(STORED_SCHEMA).parquet(path)
+    if created is not None:
+        first, last = (parse_bound(bound).astimezone(dt.timezone.utc).date() for bound in created)
+        table = table.where(F.col(DATE_COLUMN).between(F.lit(first), F.lit(last))
+                            & in_interval(F.col("created_at"), *created))
+    return table.select(*source, *WIDE_NAMES)
 
 
 def append_wide_rows(df: DataFrame, path: str) -> None:
