@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -195,6 +196,17 @@ def test_token_files_read_back_in_order(spark, odd, empty):
     assert tokens.read_tokens(spark, nothing).count() == 0
 
 
+def test_words_get_the_ids_of_the_whole_text():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = tokens.TextEncoder(file.read())
+    assert encoder.by_word
+    letters = [f"{chr(c)}a{chr(c)}1 {chr(c)}" for c in range(1, 0x400)]
+    texts = ["", "İstanbul DİŞ", "a\xa0b x\x85y", "don't DON'T 'tis", "A<|ENDOFTEXT|>b", "a1²½b c_d rend.###", *letters]
+    ids, counts = encoder.encode(pa.array(texts))
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [w.ids for w in whole]
+
+
 def test_mix_spends_each_budget_exactly(spark, odd, empty):
     draw = random.Random(2)
     rows = [(i, "w " * draw.randint(0, 50), None, draw.choice(["a", "b", "c", None, "a"]), 0.0, "") for i in range(500)]
