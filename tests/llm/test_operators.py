@@ -328,7 +328,47 @@ def test_language_model_scores(spark, odd, empty):
 
 def test_context_probabilities_add_up_to_one(spark):
     texts = spark.createDataFrame([("abracadabra",), ("abc abd",), (None,)], "text string")
-    trie = ppm.ContextTrie(*ppm.train_trie(texts))
-    for context in (b"zzabra", b"abraca", b"zzzzzz", b"\xff" * 6):
-        grams = (int.from_bytes(context, "big") << 8) + np.arange(256)
-        assert (10 ** trie.log10_probability(grams)).sum() == pytest.approx(1)
+    contexts = (b"zzabra", b"abraca", b"zzzzzz", b"\xff" * 6)
+    asked = [((int.from_bytes(c, "big") << 8) + b, 0, 1) for c in contexts for b in range(256)]
+    counted = ppm.count_continuations(texts.limit(0), texts).union(spark.createDataFrame(asked, "gram long, n long, uses long"))
+    logs = ppm.continuation_logs(counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))).collect()
+    assert len(logs) == len(asked)
+    for context in contexts:
+        assert sum(10**r.log for r in logs if r.gram >> 8 == int.from_bytes(context, "big")) == pytest.approx(1)
+
+
+def brute_log_probability(training, text):
+    """Of all bytes of a text and its end, from the bytes that follow each context in the training texts."""
+    follow = {}
+    for t, times in training.items():
+        t = b"\xff" * 6 + t + b"\xff"
+        for i in range(6, len(t)):
+            for k in range(7):
+                follow.setdefault(t[i - k : i], Counter())[t[i]] += times
+    text, result = b"\xff" * 6 + text + b"\xff", 0
+    for i in range(6, len(text)):
+        known = set()
+        for k in range(6, -1, -1):
+            after = follow.get(text[i - k : i], {})
+            left = {b: n for b, n in after.items() if b not in known}
+            weight = sum(left.values()) + len(left)
+            if text[i] in left:
+                result += math.log10(left[text[i]] / weight)
+                break
+            result += math.log10(len(left) / weight) if left else 0
+            known |= set(after)
+        else:
+            result -= math.log10(256 - len(known))
+    return result
+
+
+@pytest.mark.parametrize("share", [ppm.GRAM_SHARE, 0.01])
+def test_rare_continuations_count(spark, monkeypatch, share):
+    monkeypatch.setattr(ppm, "GRAM_SHARE", share)
+    monkeypatch.setattr(ppm, "_CHUNK", 50)
+    common, rare, unseen = "the same few words again and again", "quixotic zephyrs vex", "quixotic zebras vex the same"
+    training = spark.range(100_000).select(F.lit(common).alias("text")).union(spark.createDataFrame([(rare,)], "text string"))
+    asked = spark.createDataFrame([(common,), (rare,), (unseen,), ("",)], "text string").withColumn("name", F.col("text"))
+    counts = {common.encode(): 100_000, rare.encode(): 1}
+    for r in ppm.score_texts(asked, training).collect():
+        assert r.score == pytest.approx(brute_log_probability(counts, r.row.name.encode()))

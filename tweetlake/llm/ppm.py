@@ -1,12 +1,16 @@
 """Language-model scores by prediction by partial matching (PPM) over bytes.
 
 Spark counts, over all training texts, how often each byte follows the
-``ORDER`` bytes before it.  From these counts comes a trie of contexts of
-every length.  A byte is predicted from its longest known context; if that
+``ORDER`` bytes before it.  From these counts follow those of all shorter
+contexts.  A byte is predicted from its longest known context; if that
 context has never been followed by it, an escape is paid and the next shorter
 context decides, with the bytes that the longer one knew excluded.  The code
 lengths of a text's bytes add up to its log probability.
 
+No count is left out, so the model grows with the training texts and stays in
+Spark tables.  Tasks hold only the frequent part of it; the rest meets the
+texts in joins.
+
 Texts are scored as the word model beside it sees them: words in lower case
 (A-Z), joined by single blanks, and an end.
 """
@@ -28,12 +32,16 @@ from tweetlake.session import cut_lineage
 
 #: Bytes of the longest context; with the next byte they fit one long.
 ORDER = 6
-#: A context's continuation, or a word, is kept for every task if it makes up this share of the training
-#: data, so at most 1 / SHARE of them exist for each length, whatever the size of the corpus.
-SHARE = 1e-6
+#: Every task holds the words that make up this share of the training data, and the continuations that make
+#: up this share of the scored texts, so at most 1 / share of them.  Others are joined; scores are the same.
+SHARE, GRAM_SHARE = 1e-6, 1e-7
+#: Contexts that end in the same bytes, so many, are modelled together.
+ENDING = 3
 #: Stands for the end of a text, and for what precedes it; no UTF-8 text holds this byte.
 _END = b"\xff"
 _CHUNK = 1 << 20
+#: Text that is counted at once, in bytes.
+_COUNTED = 8 << 20
 
 
 def _canonical(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -56,7 +64,7 @@ def _grams(joined: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _COUNTED):
         found, counts = np.unique(_grams(_canonical(batch.column("text"))[1])[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["gram", "n"])
 
@@ -120,22 +128,67 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, sorted_keys[at] == keys
 
 
-def train_trie(texts: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Count all bytes of all ``text`` values and return a ``ContextTrie``'s keys and counts.
+def _levels(grams: np.ndarray, counts: np.ndarray, lengths: Iterable[int]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """A ``ContextTrie``'s keys and counts for contexts of these lengths."""
+    keys, sums = [], []
+    for k in lengths:
+        shorter = grams & ((1 << 8 * (k + 1)) - 1)
+        order = np.argsort(shorter, kind="stable")
+        shorter = shorter[order]
+        first = np.flatnonzero(np.diff(shorter, prepend=-1))
+        keys.append(shorter[first])
+        sums.append(np.add.reduceat(counts[order], first) if len(first) else counts[:0])
+    return keys, sums
+
+
+def _whole_endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join batches sorted by ``ending`` to tables of about ``_CHUNK`` rows that hold all rows of their endings."""
+    held, rows, last = [], 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        endings = batch.column("ending").to_numpy()
+        cut = int(np.searchsorted(endings, endings[-1]))
+        if rows + cut >= _CHUNK and (cut or last != endings[-1]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, rows, batch = [], 0, batch.slice(cut)
+        held.append(batch)
+        rows, last = rows + batch.num_rows, endings[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
 
-    Continuations below ``SHARE`` of all bytes are left out.
+def count_continuations(documents: DataFrame, training: DataFrame) -> DataFrame:
+    """``gram, n, uses``: how often each context and next byte occur in the training texts and in the documents."""
+    count = lambda texts: texts.select("text").mapInArrow(_count_grams, "gram long, n long")
+    none = F.lit(0).cast("long")
+    both = count(training).withColumn("uses", none).union(count(documents).select("gram", none, "n"))
+    return both.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+
+
+def continuation_logs(counted: DataFrame) -> DataFrame:
+    """``gram, uses, log``: the log10 probability of every gram of ``counted`` (``gram, n, uses``) that has uses.
+
+    A context of at least ``ENDING`` bytes shares its ending with all that is
+    known of it, so each ending is modelled on its own.  Shorter contexts have
+    at most ``256 ** ENDING`` continuations, which every task gets.
     """
-    grams = cut_lineage(texts.select("text").mapInArrow(_count_grams, "gram long, n long")
-                        .groupBy("gram").agg(F.sum("n").alias("n")))
-    least = (grams.agg(F.sum("n")).head()[0] or 0) * SHARE
-    keys, counts = [], []
-    for k in range(ORDER + 1):
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
-        kept = grams.groupBy(shorter.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-        order = np.argsort(kept["key"].to_numpy())
-        keys.append(kept["key"].to_numpy()[order])
-        counts.append(kept["n"].to_numpy()[order])
-    return keys, counts
+    key = F.col("gram").bitwiseAND(F.lit((1 << 8 * ENDING) - 1))
+    short = counted.where("n > 0").groupBy(key.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    short = counted.sparkSession.sparkContext.broadcast(_levels(short["key"].to_numpy(), short["n"].to_numpy(), range(ENDING)))
+
+    def model(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short_keys, short_counts = short.value
+        for rows in _whole_endings(batches):
+            grams, n, uses = (rows[c].to_numpy() for c in ("gram", "n", "uses"))
+            keys, counts = _levels(grams[n > 0], n[n > 0], range(ENDING, ORDER + 1))
+            grams, uses = grams[uses > 0], uses[uses > 0]
+            logs = ContextTrie(short_keys + keys, short_counts + counts).log10_probability(grams)
+            yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(uses), pa.array(logs)], ["gram", "uses", "log"])
+
+    ending = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * ENDING) - 1))
+    together = counted.withColumn("ending", ending).repartition("ending").sortWithinPartitions("ending")
+    return together.mapInArrow(model, "gram long, uses long, log double")
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -148,7 +201,10 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     A null text counts as empty and consists of an end.
     """
     spark = documents.sparkSession
-    trie = spark.sparkContext.broadcast(train_trie(training))
+    grams = cut_lineage(continuation_logs(cut_lineage(count_continuations(documents, training))))
+    least_uses = (grams.agg(F.sum("uses")).head()[0] or 0) * GRAM_SHARE
+    frequent = grams.where(F.col("uses") >= least_uses).select("gram", "log").toArrow().sort_by("gram")
+    frequent = spark.sparkContext.broadcast((frequent["gram"].to_numpy(), np.append(frequent["log"].to_numpy(), 0.0)))
     vocabulary = cut_lineage(training.select("text").mapInArrow(_count_words, "word string, n long")
                              .groupBy("word").agg(F.sum("n").alias("n")))
     n_texts = training.count()
@@ -160,13 +216,16 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     end = float(np.log10(n_texts + 0.1))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, (usual, logs) = ContextTrie(*trie.value), common.value
+        (usual_grams, gram_logs), (usual, logs) = frequent.value, common.value
         row_number = TaskContext.get().partitionId() << 33
         for batch in slices(batches, "text", _CHUNK):
             lists, joined = _canonical(batch.column("text"))
-            grams, at = _grams(joined)
-            distinct, back = np.unique(grams, return_inverse=True)
-            sums = np.concatenate([[0], np.cumsum(model.log10_probability(distinct)[back])])
+            packed, at = _grams(joined)
+            distinct, back = np.unique(packed, return_inverse=True)
+            found, held = _find(usual_grams, distinct)
+            sums = np.concatenate([[0], np.cumsum(gram_logs[np.where(held, found, -1)][back])])
+            other = ~held[back]
+            other_ends = np.concatenate([[0], np.cumsum(other)])[at]
             flat = lists.flatten()
             owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
             real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
@@ -180,26 +239,33 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
                 [pa.array(row_number + np.arange(len(lists))), batch.column("row"),
                  pa.array(total() + 1), pa.array((total(~rare)).astype("i8") + (n_texts > 0)),
                  pa.array(total(logs[place]) + end), pa.array(sums[at[1:]] - sums[at[:-1]]),
-                 pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), flat.filter(pa.array(rare)))],
-                ["row_number", "row", "n_tokens", "n_known", "logs", "score", "rare"])
+                 pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), flat.filter(pa.array(rare))),
+                 pa.ListArray.from_arrays(pa.array(other_ends, pa.int32()), pa.array(packed[other]))],
+                ["row_number", "row", "n_tokens", "n_known", "logs", "score", "rare", "rare_grams"])
             row_number += len(lists)
 
     rows = documents.select(F.struct(*[c for c in documents.columns if c != "text"]).alias("row"), "text")
     zero, real = F.lit(0).cast("long"), F.lit(0.0)
     schema = rows.select(zero.alias("row_number"), "row", zero.alias("n_tokens"), zero.alias("n_known"), real.alias("logs"),
-                         real.alias("score"), F.array().cast("array<string>").alias("rare")).schema
-    scored = rows.mapInArrow(score, schema)
+                         real.alias("score"), F.array().cast("array<string>").alias("rare"),
+                         F.array().cast("array<long>").alias("rare_grams")).schema
+    scored = cut_lineage(rows.mapInArrow(score, schema))
+    rare_scores = (scored.select("row_number", F.explode("rare_grams").alias("gram"))
+                   .join(grams.where(F.col("uses") < least_uses), "gram")
+                   .groupBy("row_number").agg(F.sum("log").alias("rare_score")))
     # Rare words are too many to send to every task: they meet their counts in a join.  A text without any
     # keeps a row under a key of its own, which no word equals as it starts with a blank.
     alone = F.array(F.concat(F.lit(" "), F.col("row_number").cast("string")))
-    each = scored.withColumn("word", F.explode(F.when(F.size("rare") > 0, F.col("rare")).otherwise(alone))).drop("rare")
+    each = scored.withColumn("word", F.explode(F.when(F.size("rare") > 0, F.col("rare")).otherwise(alone))).drop("rare", "rare_grams")
     counts = vocabulary.where(F.col("n") < n_tokens * SHARE)
     log_count = F.when(F.col("word").startswith(" "), 0.0).otherwise(F.log10(F.coalesce("n", F.lit(0)) + 0.1))
     return (
         each.join(counts, "word", "left")
         .groupBy("row_number", "row", "n_tokens", "n_known", "logs", "score")
         .agg(F.sum(log_count).alias("rare_logs"), F.count("n").alias("rare_known"))
+        .join(rare_scores, "row_number", "left")
         .select("row", "n_tokens", (F.col("n_known") + F.col("rare_known")).alias("n_known"),
                 F.lit(n_tokens).cast("long").alias("train_tokens"),
-                (F.col("logs") + F.col("rare_logs") - F.col("n_tokens") * F.lit(weight)).alias("base_score"), "score")
+                (F.col("logs") + F.col("rare_logs") - F.col("n_tokens") * F.lit(weight)).alias("base_score"),
+                (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
     )
