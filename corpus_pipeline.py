@@ -17,12 +17,16 @@ from tweetlake.llm import language, mixing, pieces, simhash, toxicity
 from tweetlake.llm.jobs import PIECE_MODEL
 from tweetlake.session import scratch_folder
 
+#: A text with fewer characters can lack every known n-gram and still be in a known language.
+SHORT = 20
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a letter, and those that share no n-gram with any known language."""
+    """Drop documents in no language: those without a letter, and longer ones that share no n-gram with any known language."""
     model = language.train_language_filter(docs)
     found = language.with_language(docs, model)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("coverage") > 0)).select("row.*")
+    told = (F.col("coverage") > 0) | (F.length("row.text") < SHORT)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & told).select("row.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

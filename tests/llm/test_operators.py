@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tweetlake.llm import binary_codes, blocks, kdtree, language, mixing, pieces, ppm, simhash, tokens, toxicity, warc
 from tweetlake.session import scratch_folder
 
@@ -255,6 +256,20 @@ def test_language_of_unseen_texts(spark, odd, empty):
     assert language.with_language(empty, model).count() == 0
 
 
+def test_languages_contain_all_their_ngrams(spark):
+    draw = random.Random(5)
+    rows = [(i, " ".join("".join(draw.choices("abcdefghijklmnop", k=8)) for _ in range(60)), "aa", None, None, None) for i in range(100)]
+    table = spark.createDataFrame(rows, DOCUMENTS)
+    found = language.with_language(table, language.train_language_filter(table)).collect()
+    assert min(r.coverage for r in found) == pytest.approx(1)
+
+
+def test_short_texts_without_known_ngrams_stay(spark):
+    rows = [(0, "some words of a known language", "en"), (1, "Qzx", None), (2, "γνωρίζω άλλες λέξεις από εδώ", None), (3, "12", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1}
+
+
 def brute_fingerprint(text):
     w = words(lower(text))
     shingles = [" ".join(w[i : i + 4]) for i in range(len(w) - 3)] or ([" ".join(w)] if w else [])

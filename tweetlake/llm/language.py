@@ -1,12 +1,14 @@
 """Language identification with bit-sliced Bloom filters over n-grams.
 
-Training counts the byte n-grams of all labelled texts and keeps, for each
-language, the most frequent ones as its profile.  All profiles share one
+Training gathers the byte n-grams of all labelled texts; those of a language
+are its profile.  All profiles share one
 table of bit masks with one bit per language: an n-gram sets its languages'
 bits at a few hashed slots, and the AND of those slots is the set of all
 languages that contain it (with a few false positives, at a known rate).
-A text's language is the one that contains most of its n-grams once each
-count is corrected for that rate.
+Quotes and wrong labels bring n-grams of one language into another's texts, so
+a second filter holds each n-gram only for the languages that it is typical
+of.  A text's language is the one that most of its n-grams are typical of once
+each count is corrected for that rate.
 """
 
 from __future__ import annotations
@@ -16,17 +18,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetlake.llm.text import flat_bytes, slices
 
 #: Bytes in an n-gram.
 GRAM = 4
-#: Frequent n-grams kept for each language.
-PROFILE = 6000
 #: Slots of the filter for each profile entry, and hash functions.
 SLOTS_PER_GRAM, HASHES = 32, 2
+#: An n-gram is typical of a language if it is at least this frequent there, compared with where it is most frequent.
+TYPICAL = 0.2
 UNDETERMINED = "und"
 
 _ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
@@ -77,11 +79,15 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class LanguageFilter:
-    """Bit masks by slot; ``false_rate`` is each language's rate of false positives."""
+    """Bit masks by slot; ``false_rate`` is each language's rate of false positives.
+
+    ``typical`` is the filter of the n-grams that are typical of each language.
+    """
 
     languages: list[str]
     slots: np.ndarray
     false_rate: np.ndarray
+    typical: LanguageFilter | None = None
 
     @classmethod
     def build(cls, profiles: dict[str, np.ndarray]) -> LanguageFilter:
@@ -132,16 +138,17 @@ class LanguageFilter:
 def train_language_filter(labelled: DataFrame) -> LanguageFilter:
     """Learn from every row of ``labelled`` (``text, lang``) that has both.
 
-    The n-grams of all texts are counted; only the profiles, at most
-    ``PROFILE`` n-grams a language, come to the driver.
+    Only the distinct n-grams of each language come to the driver.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(_prepared("text").alias("text"), "lang")
-    counts = (known.mapInArrow(_count_grams, "lang string, gram long, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    best = Window.partitionBy("lang").orderBy(F.col("n").desc(), "gram")
-    top = (counts.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PROFILE)
-           .select("lang", "gram").toPandas())
-    return LanguageFilter.build({lang: grams.to_numpy() for lang, grams in top.groupby("lang")["gram"]})
+    grams = (known.mapInArrow(_count_grams, "lang string, gram long, n long")
+             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+    rate = grams["n"] / grams.groupby("lang")["n"].transform("sum")
+    grams["typical"] = rate >= TYPICAL * rate.groupby(grams["gram"]).transform("max")
+    profiles = dict(list(grams.groupby("lang")))
+    model = LanguageFilter.build({lang: own["gram"].to_numpy() for lang, own in profiles.items()})
+    model.typical = LanguageFilter.build({lang: own["gram"][own["typical"]].to_numpy() for lang, own in profiles.items()})
+    return model
 
 
 def with_language(documents: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:
@@ -149,20 +156,20 @@ def with_language(documents: DataFrame, model: LanguageFilter, text: str = "text
 
     ``lang_pred`` is ``und`` for a text that is null or holds no letter, or
     if the model knows no language.  ``coverage`` is the share of n-grams that
-    the predicted language contains; ``score`` is its part of the coverage of
-    all languages together.  Ties go to the first language by code point.
+the predicted language contains; ``score`` is its part of the typical
+    n-grams of all languages together.  Ties go to the first language by code point.
     """
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in slices(batches, "text"):
             flat, offsets = flat_bytes(batch.column("text"))
-            shares = model.coverage(flat, offsets)
+            contained, shares = model.coverage(flat, offsets), model.typical.coverage(flat, offsets)
             known = batch.column("letters").to_numpy(zero_copy_only=False).astype(bool) & (len(model.languages) > 0)
-            shares = np.column_stack([shares, np.zeros(len(shares))])
+            contained, shares = (np.column_stack([x, np.zeros(len(x))]) for x in (contained, shares))
             best = np.where(known, shares[:, :-1].argmax(1) if len(model.languages) else 0, -1)
-            cover = shares[np.arange(len(best)), best]
-            score = np.where(known, np.where(cover > 0, cover / np.maximum(shares.sum(1), 1e-12), 1 / len(names)), 0.0)
+            cover, share = (x[np.arange(len(best)), best] for x in (contained, shares))
+            score = np.where(known, np.where(share > 0, share / np.maximum(shares.sum(1), 1e-12), 1 / len(names)), 0.0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array(names[best], pa.string()), pa.array(score), pa.array(cover)],
                 ["row", "lang_pred", "score", "coverage"])
