@@ -179,6 +179,17 @@ def test_toxicity_tells_unseen_texts_apart(spark, odd, empty):
     assert {r.score for r in toxicity.with_toxicity(odd, nothing).collect()} == {0.0}
 
 
+def test_labels_are_drawn_in_every_partition_first(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_LABEL", 20)
+    labels = spark.range(1000).select(F.col("id").alias("doc_id"), (F.col("id") % 10 == 0).cast("int").alias("toxic"))
+    drawn = toxicity.draw_labels(labels.union(labels.limit(5)))
+    order = [r.doc_id for r in labels.orderBy(F.xxhash64("doc_id")).collect()]
+    expected = {i for toxic in (True, False) for i in [i for i in order if (i % 10 == 0) == toxic][:20]}
+    assert {(r.doc_id, r.toxic) for r in drawn.collect()} == {(i, int(i % 10 == 0)) for i in expected}
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "Window" not in plan
+
+
 def test_token_files_read_back_in_order(spark, odd, empty):
     path, library = tokenizer_file("word_bpe_49k.json"), Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     folder = scratch_folder(spark, "test-tokens")

@@ -19,7 +19,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlake.llm.text import Memo, slices
@@ -195,6 +195,15 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(max(w[0], 1e-3)), float(w[1])
 
 
+def draw_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id, toxic`` of at most ``SAMPLE_PER_LABEL`` ids of each label, those with the smallest hashes."""
+    marked = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
+              .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+              .withColumn("draw", F.xxhash64("doc_id")))
+    ordinary, toxic = (marked.where(F.col("toxic") == x).orderBy("draw", "doc_id").limit(SAMPLE_PER_LABEL) for x in (0, 1))
+    return ordinary.union(toxic).select("doc_id", "toxic")
+
+
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from a bounded sample of the labelled documents.
 
@@ -203,13 +212,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     documents of each label, of at most ``SAMPLE_CHARS`` characters, come to
     the driver; which ones depends on their ids alone.
     """
-    marked = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
-              .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-              .withColumn("draw", F.xxhash64("doc_id")))
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy("draw", "doc_id"))
-    drawn = marked.withColumn("place", place).where(F.col("place") <= SAMPLE_PER_LABEL).select("doc_id", "toxic")
     sample = (documents.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", F.col("text").cast("binary").alias("text"))
-              .join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+              .join(F.broadcast(draw_labels(labels)), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
               .toArrow().sort_by([("doc_id", "ascending")]))
     return learn(sample["text"].to_pylist(), sample["toxic"].to_pylist())
 
