@@ -11,11 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tweetlake.llm import binary_codes, kdtree, language, mixing, pieces, ppm, simhash, tokens, toxicity, warc
+from tweetlake.llm import (
+    binary_codes, byte_tokens, kdtree, language, mixing, pieces, ppm, simhash, tokens, toxicity, vector_codes, warc,
+)
 from tweetlake.llm.text import fold
 from tweetlake.session import scratch_folder
 
-PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
+PIECE_MODEL, WORD_TOKENIZER, BYTE_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -108,3 +110,23 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text", (fold("doc_id", 10) == 0).alias("held_out"))
     scored = ppm.score_texts(documents, documents.where(~F.col("held_out")))
     return scored.select("row.doc_id", "row.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_codes_and_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as four bytes: ``vec_id, code, error, label_error, codebooks_sha256``.
+
+    Components are scaled by 1024 and rounded down to whole numbers first.
+    Vectors with a null or non-finite component are left out.
+    """
+    embeddings = _table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    points = vector_codes.whole_vectors(embeddings, scale=1024).drop("embedding")
+    books = vector_codes.learn_codebooks(points, parts=4, n_entries=256, rounds=4)
+    coded = vector_codes.with_label_error(vector_codes.encode_vectors(points, books))
+    in_hex = F.array_join(F.transform("code", lambda n: F.lpad(F.lower(F.hex(n)), 2, "0")), "")
+    return coded.select("vec_id", in_hex.alias("code"), "error", "label_error",
+                        F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def byte_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text encoded into byte-level BPE ids and decoded again: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
+    return byte_tokens.byte_token_digests(_table(spark, tables_dir, "documents"), _tokenizer(BYTE_TOKENIZER))

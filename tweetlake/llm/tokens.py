@@ -45,7 +45,7 @@ _PARTS = regex.compile(r"\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 _LATIN = "ɐ"
 
 
-def _byte_characters() -> dict[int, str]:
+def byte_characters() -> dict[int, str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -67,7 +67,7 @@ class TextEncoder:
         )
         # A word with one of these may hold a contraction or a special token and goes to the tokenizer whole.
         self.marks = {"'", *(c for content in special for c in content if not c.isalpha())} if self.by_word else set()
-        self.characters = _byte_characters()
+        self.characters = byte_characters()
         self.parts = Memo(lambda part: array("I", self._ids(part)).tobytes(), 1_000_000)
 
     def _word(self, word: str) -> bytes:
