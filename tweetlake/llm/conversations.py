@@ -32,8 +32,10 @@ from tweetlake.llm.text import Memo, slices
 
 #: What an edit costs; keeping or reassigning a truncated message costs ``TRUNCATED`` more.
 DELETE, INSERT, REASSIGN, TRUNCATED = 2, 5, 1, 5
+#: More than two insertions and a deletion, which lead from any state to what another one can do.
+_DETOUR = 2 * INSERT + DELETE + 1
 #: Messages that are searched together.
-PIECE = 32
+PIECE = 16
 _WHITE = " \t\n\v\f\r"
 #: States: nothing yet, after a system message, after a user's, after an assistant's; and where each speaker leads.
 _START, _SYSTEM, _USER, _ASSISTANT = range(4)
@@ -43,6 +45,27 @@ _ROLE = {"u": "user", "a": "assistant"}
 _SOUND_PAIRS = {"su", "ua", "au"}
 
 
+def _least_costs(messages: str) -> list[int]:
+    """What the messages from each one on cost at least.
+
+    One that must go or is truncated costs a deletion.  Two sound neighbours
+    that must not follow each other cost an edit; such pairs count as long as
+    they share no message.
+    """
+    least, forced, pairs, beyond, next_ = [0], 0, 0, 0, ""
+    for message in reversed(messages):
+        # ``pairs`` are counted from the next message on, ``beyond`` from the one after it.
+        if message == "-":
+            forced += DELETE
+        elif message.isupper():
+            forced, beyond, next_ = forced + DELETE, pairs, ""
+        else:
+            wrong = next_ and message + next_ not in _SOUND_PAIRS
+            pairs, beyond, next_ = max(pairs, beyond + 1 if wrong else 0), pairs, message
+        least.append(forced + pairs)
+    return least[::-1]
+
+
 def cheapest_edits(messages: str, start: int = _START, ends: tuple[int, ...] = _ENDS) -> tuple[int, str] | None:
     """Cost and letters (Delete, Insert, Keep, Reassign) of the cheapest edits that lead from ``start`` to one of ``ends``.
 
@@ -50,11 +73,13 @@ def cheapest_edits(messages: str, start: int = _START, ends: tuple[int, ...] = _
     in upper case if the text is truncated, or ``-`` if it must go.  None if
     no edits lead there.
     """
-    n = len(messages)
-    # Every message that must go or is truncated costs at least its deletion.
-    rest = [0] * (n + 1)
-    for i in range(n - 1, -1, -1):
-        rest[i] = rest[i + 1] + (DELETE if messages[i] == "-" or messages[i].isupper() else 0)
+    ends = tuple(end for end in ends if end >= _USER or start <= end)
+    if not ends:
+        return None
+    n, rest = len(messages), _least_costs(messages)
+    if max(ends) < _USER:
+        # All messages go but for one from the system.
+        rest = [max(least, DELETE * (n - i - 1)) for i, least in enumerate(rest)]
     beyond, failed = 0, {}
 
     def search(i: int, state: int, budget: int) -> str | None:
@@ -158,9 +183,12 @@ class _Conversation:
             ways = [(cost + more[0], edits + more[1], state, more[1])
                     for state, (cost, edits, _) in self.ways.items() if (more := self.search[self.pattern, state, ends])]
             if ways:
-                cost, edits, state, own = min(ways)
-                found[ends[0]] = cost, edits, self.ways[state][2].extended(apply_edits(own, self.piece, state))
-        self.ways, self.pattern, self.piece = found, "", []
+                found[ends[0]] = min(ways)
+        # Whatever follows one state can follow any other for less than _DETOUR.
+        most = min(way[0] for way in found.values()) + _DETOUR
+        self.ways = {end: (cost, edits, self.ways[state][2].extended(apply_edits(own, self.piece, state)))
+                     for end, (cost, edits, state, own) in found.items() if cost <= most}
+        self.pattern, self.piece = "", []
 
     def result(self) -> dict:
         self._search_piece([_ENDS])
