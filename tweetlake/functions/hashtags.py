@@ -17,7 +17,10 @@ HASHTAG_SCHEMA = "array<struct<text:string,indices:array<int>>>"
 def parse_hashtags(c: Column) -> Column:
     """``array<struct<text, indices>>`` of the tag entries, or null when the value does not parse."""
     trimmed = F.trim(c)
-    parsed = F.from_json(c, HASHTAG_SCHEMA, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    # Within an object, text after the list breaks the JSON; on its own it would be ignored.
+    whole = F.concat(F.lit('{"tags":'), c, F.lit("}"))
+    options = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+    parsed = F.from_json(whole, f"struct<tags:{HASHTAG_SCHEMA}>", options)["tags"]
     complete = F.forall(parsed, lambda e: e["text"].isNotNull() & e["indices"].isNotNull())
     shaped = trimmed.startswith("[") & trimmed.endswith("]")
     return F.when(shaped & complete, parsed)
