@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, admin_rows, request_rows, wide_rows
+from tweetlake.plans.changes import apply_requests
+from tweetlake.plans.warehouse import create_wide_table, read_wide_table
 from tweetlake.functions.convert import to_long, to_timestamp
 from tweetlake.functions.hashtags import parse_hashtags
 from tweetlake.functions.ids import derived_tweet_id
@@ -132,7 +134,7 @@ def test_derived_id_matches_md5(spark):
         assert value == 100000 + h % (10**18 - 99999)
 
 
-def test_requests_validate_authorise_apply(spark):
+def test_requests_validate_authorise_apply(spark, tmp_path):
     admins = admin_rows(spark, [(1, "ops", DIGEST), (1, "ops", DIGEST), (2, "guest", None)])
     stored = wide_rows(spark, [{"tweet_id": 50, "username": "a", "text": "x"},
                                {"tweet_id": 50, "username": "a", "text": "x"},
@@ -154,11 +156,12 @@ def test_requests_validate_authorise_apply(spark):
         {"request_id": "r7", "seq": 7, "op": "delete", "principal": "guest", "credential_digest": None,
          "tweet_id": "111"},
     ])
-    statuses, table = changes.apply_tweet_requests(reqs, admins, stored)
-    st = {r["request_id"]: r["status"] for r in statuses.collect()}
+    path = str(tmp_path / "wide")
+    create_wide_table(stored, path)
+    st = {r["request_id"]: r["status"] for r in apply_requests(spark, path, reqs, admins).collect()}
     assert st == {"r1": "applied", "r2": "invalid", "r3": "unauthorized", "r4": "applied",
                   "r5": "applied", "r6": "invalid", "r7": "invalid"}
-    rows = table.collect()
+    rows = read_wide_table(spark, path).collect()
     assert len(rows) == 2
     by_id = {r["tweet_id"]: r for r in rows}
     assert 50 not in by_id

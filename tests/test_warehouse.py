@@ -10,6 +10,7 @@ from tests.test_plans import plan
 from tweetlake.plans import changes as change_plans
 from tweetlake.plans import loads, warehouse
 from tweetlake.sources import landing
+from tweetlake.sources.replaced import read_replaced
 
 # Made-up credential for the tests.
 DIGEST = "c" * 64
@@ -163,14 +164,14 @@ def test_daily_refresh_rerun_changes_nothing(spark, tmp_path):
     first = loads.warehouse_refresh(spark, records, wh).collect()
     assert sorted(r["tweet_id"] for r in first) == [2, 3]
     assert [r["extracted_at"] for r in first if r["tweet_id"] == 2] == [dt.datetime(2024, 2, 1, 10, 30)]
-    users = sorted(tuple(r) for r in spark.read.parquet(wh.users).collect())
-    langs = sorted(tuple(r) for r in spark.read.parquet(wh.languages).collect())
+    users = sorted(tuple(r) for r in read_replaced(spark, wh.users).collect())
+    langs = sorted(tuple(r) for r in read_replaced(spark, wh.languages).collect())
     assert sorted(u[2] for u in users) == ["eve", "new"]
     assert [l[0] for l in langs] == ["en", "uk"]
     second = loads.warehouse_refresh(spark, records, wh).collect()
     assert second == []
-    assert sorted(tuple(r) for r in spark.read.parquet(wh.users).collect()) == users
-    assert sorted(tuple(r) for r in spark.read.parquet(wh.languages).collect()) == langs
+    assert sorted(tuple(r) for r in read_replaced(spark, wh.users).collect()) == users
+    assert sorted(tuple(r) for r in read_replaced(spark, wh.languages).collect()) == langs
     assert spark.read.parquet(wh.tweets).count() == 3
 
 

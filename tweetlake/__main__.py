@@ -1,13 +1,15 @@
 """Run a job from the command line.
 
     python -m tweetlake JOB TABLES_DIR [--output PATH] [--format parquet|json|csv] [--show N]
-    python -m tweetlake incremental_load|stream_ingest LANDING_DIR --warehouse ROOT
+    python -m tweetlake daily_load|incremental_load|refresh|stream_ingest LANDING_DIR --warehouse ROOT
 
 ``JOB`` is the name of a function in ``tweetlake.jobs.reads``, ``.tables`` or
 ``.exports``; ``python -m tweetlake --list`` prints them.  With ``--output``
 the result is written there (the folder must not exist yet); otherwise the
-first rows are printed.  The two loads bring the landing files that are not
-loaded yet into the warehouse at ``ROOT``.
+first rows are printed.  The loads bring the landing files that are not loaded
+yet into the warehouse at ``ROOT``: ``daily_load`` appends their records to the
+wide table and reports on every file, ``refresh`` updates the tweets, users and
+languages tables.
 """
 
 from __future__ import annotations
@@ -18,12 +20,13 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetlake.jobs import exports, reads, tables
-from tweetlake.plans.loads import Warehouse, incremental_load
+from tweetlake.jobs import activity, archive, exports, reads, tables
+from tweetlake.plans.layout import Warehouse
+from tweetlake.plans.loads import daily_load, incremental_load, refresh
 from tweetlake.plans.warehouse import read_wide_table
 from tweetlake.streaming import ingest
 
-_MODULES = (reads, tables, exports)
+_MODULES = (activity, archive, reads, tables, exports)
 _HELPERS = {"tweet_rows", "user_profiles"}
 
 
@@ -43,7 +46,7 @@ def stream_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse) -> DataF
     return read_wide_table(spark, wh.wide)
 
 
-LOADS = {"incremental_load": incremental_load, "stream_ingest": stream_ingest}
+LOADS = {"daily_load": daily_load, "incremental_load": incremental_load, "refresh": refresh, "stream_ingest": stream_ingest}
 
 
 def main(argv: list[str] | None = None) -> int:

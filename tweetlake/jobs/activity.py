@@ -24,7 +24,7 @@ def activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ACTIVITY_SUMMARY_SQL = r"""
-WITH places AS (SELECT DISTINCT location, regexp_extract_all(lower(location), '[\p{L}\p{N}]+') AS w FROM tweet_rows
+WITH places AS (SELECT DISTINCT location, regexp_extract_all(lower(replace(location, 'İ', 'i̇')), '[\p{L}\p{N}]+') AS w FROM tweet_rows
                 WHERE location IS NOT NULL),
 phrases AS (
   SELECT location, 1 AS len, unnest(range(len(w))) AS pos, unnest(w) AS phrase FROM places
@@ -112,7 +112,7 @@ def copied_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 COPIED_TEXTS_SQL = r"""
-WITH posts AS (SELECT array_to_string(regexp_extract_all(lower(text), '[\p{L}\p{N}]+'), ' ') AS words, user_id, tweet_id, created_at
+WITH posts AS (SELECT array_to_string(regexp_extract_all(lower(replace(text, 'İ', 'i̇')), '[\p{L}\p{N}]+'), ' ') AS words, user_id, tweet_id, created_at
                FROM tweet_rows WHERE user_id IS NOT NULL AND text IS NOT NULL),
 firsts AS (SELECT words, min(created_at) AS first_at FROM posts GROUP BY words)
 SELECT words, count(DISTINCT user_id), count(DISTINCT tweet_id), any_value(first_at),

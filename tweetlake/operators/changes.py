@@ -178,31 +178,6 @@ def request_outcomes(requests: DataFrame, admins: DataFrame, stored: DataFrame)
     )
 
 
-def apply_tweet_requests(requests: DataFrame, admins: DataFrame,
-                         stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Statuses ``(request_id, status, tweet_id)`` and the changed wide table.
-
-    Applied adds are appended, then the latest applied update per id is
-    applied (added rows included), then applied deletes remove every row of
-    their id.
-    """
-    outcomes = request_outcomes(requests, admins, stored)
-    applied = outcomes.where(F.col("status") == "applied")
-    adds = applied.where(F.col("op") == "add").select(
-        F.col("request_id"), F.col("username"), F.col("text")
-    )
-    added = add_rows(adds)
-    table = stored.select(*WIDE_NAMES).unionByName(added)
-    updates = applied.where(F.col("op") == "update").select(
-        F.col("tweet_id").cast("string").alias("tweet_id"), "seq", *UPDATABLE
-    )
-    table = apply_updates(table, latest_updates(updates))
-    deletes = applied.where(F.col("op") == "delete").select("tweet_id").distinct()
-    table = remove_ids(table, deletes)
-    statuses = outcomes.select("request_id", "status", "tweet_id")
-    return statuses, table
-
-
 def apply_user_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
     """The users table after the latest create, update or delete per user id.
 
@@ -233,3 +208,42 @@ def apply_user_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
         else:
             out.append(F.when(is_update, F.col(name)).alias(name))
     return kept.unionByName(live.select(*out))
+
+
+def saved_user_changes(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """How every changed user ends up when all changes apply one after another, in ``seq`` order.
+
+    A create sets the fields of the change, nulls included; an update replaces
+    those it gives, or creates an absent user; a delete makes the user absent.
+    Returns ``user_id, present`` and the final profile, all null if absent.
+
+    No step by step pass is needed: the last create or delete settles where a
+    user starts from, and later updates leave each field's last given value.
+    So one aggregation that combines in every task does it.
+    """
+    fields = ["username", "account_desc", "n_following", "n_followers"]
+    op = F.col("op")
+    updated = lambda given, value: F.max(F.when((op == "update") & given, F.struct("seq", value)))
+    ended = changes.where(op.isin(*PROFILE_OPS) & F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.max(F.when(op != "update", F.struct("seq", "op", *fields))).alias("start"),
+        F.max(F.struct("seq", "op", "changed_at")).alias("last"),
+        *[updated(F.col(c).isNotNull(), F.col(c).alias("value")).alias(f"new_{c}") for c in fields])
+    current = latest_user_profiles(users.join(ended.select("user_id"), "user_id", "left_semi"))
+    rows = ended.join(current, "user_id", "left")
+    present, restarted = F.col("last.op") != "delete", F.col("start").isNotNull()
+
+    def final(name: str) -> Column:
+        if name in fields:
+            new = F.col(f"new_{name}")
+            base = F.when(F.col("start.op") == "create", F.col(f"start.{name}")).when(~restarted, F.col(name))
+            return F.when(new.isNotNull() & (~restarted | (new["seq"] > F.col("start.seq"))), new["value"]).otherwise(base)
+        return F.col("last.changed_at") if name == "observed_at" else F.when(~restarted, F.col(name))
+
+    return rows.select("user_id", present.alias("present"), *[F.when(present, final(c)).alias(c) for c in USER_NAMES[1:]])
+
+
+def users_to_erase(changes: DataFrame) -> DataFrame:
+    """``user_id`` of every user whose last valid change is a delete."""
+    last = changes.where(F.col("op").isin(*PROFILE_OPS) & F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.max(F.struct("seq", "op")).alias("last"))
+    return last.where(F.col("last.op") == "delete").select("user_id")

@@ -8,7 +8,7 @@ repeated across a third of the table still sends one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tweetlake.functions.hashtags import parse_hashtags
@@ -203,8 +203,40 @@ def upserted_users_table(users: DataFrame, actions: DataFrame) -> DataFrame:
     """
     changed = actions.where(F.col("action").isin("insert", "update"))
     touched = users.join(changed.select("user_id"), "user_id", "left_semi")
-    shown = ("user_id", "observed_at", "username", "account_desc")
-    latest = latest_user_profiles(touched).select(*[F.col(c).alias(f"old_{c}") for c in shown])
-    same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in shown]
+    latest = latest_user_profiles(touched).select(*[F.col(c).alias(f"old_{c}") for c in USER_NAMES])
+    same = [F.col("user_id") == F.col("old_user_id"), *[F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in USER_NAMES[1:]]]
     kept = users.join(latest, same, "left_anti")
     return kept.select(*USER_NAMES).unionByName(changed.select(*USER_NAMES))
+
+
+def language_catalog(df: DataFrame) -> DataFrame:
+    """Every non-null tweet language with its earliest creation time."""
+    return df.where(F.col("language").isNotNull()).groupBy("language").agg(F.min("created_at").alias("first_seen"))
+
+
+def profile_history(df: DataFrame, users: DataFrame) -> DataFrame:
+    """The versions of every account's profile: ``user_id, username, account_desc, valid_from, valid_to``.
+
+    Snapshots come from the wide table's captures and from stored profiles; of
+    several at one instant the largest counts.  Successive ones with the same
+    name and description form a version, which ends when the next begins; the
+    last has no end.
+
+    An account's days are reduced to the snapshots that change something
+    before they are brought together, so an account with a large share of the
+    rows is spread over many tasks.
+    """
+    counters = ["n_following", "n_followers", "n_total_tweets"]
+    shot = lambda frame, time: frame.where(F.col("user_id").isNotNull() & F.col(time).isNotNull()).groupBy(
+        "user_id", F.col(time).alias("valid_from")).agg(F.max(F.struct("username", "account_desc", *counters)).alias("p"))
+    shots = shot(df, "extracted_at").unionByName(shot(users, "observed_at")).groupBy("user_id", "valid_from").agg(F.max("p").alias("p"))
+    rows = shots.select("user_id", "p.username", "p.account_desc", "valid_from", F.to_date("valid_from").alias("day"))
+    profile = F.struct("username", "account_desc")
+
+    def changes(frame: DataFrame, *keys: str) -> DataFrame:
+        before = F.lag(profile).over(Window.partitionBy(*keys).orderBy("valid_from"))
+        return frame.withColumn("same", before.isNotNull() & before.eqNullSafe(profile)).where(~F.col("same")).drop("same")
+
+    versions = changes(changes(rows, "user_id", "day"), "user_id")
+    until = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("valid_from"))
+    return versions.select("user_id", "username", "account_desc", "valid_from", until.alias("valid_to"))

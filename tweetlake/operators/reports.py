@@ -44,11 +44,6 @@ def daily_language_frequency(df: DataFrame) -> DataFrame:
     return dated.groupBy("day", "language").agg(F.count("language").alias("frequency"))
 
 
-def hashtag_entries(df: DataFrame) -> DataFrame:
-    """One row per parsed tag entry: the row's columns plus ``position`` and ``entry``."""
-    return df.select("*", F.posexplode(parse_hashtags(F.col("hashtags"))).alias("position", "entry"))
-
-
 def hashtag_frequency(df: DataFrame, start=None, end=None) -> DataFrame:
     """Tag uses among rows created in ``[start, end]`` (all rows when no interval is given)."""
     if start is not None or end is not None:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tweetlake.operators import changes as ops
 from tweetlake.operators import normalize
 from tweetlake.plans import warehouse
-from tweetlake.schemas import USER_NAMES
+from tweetlake.plans.layout import Warehouse
+from tweetlake.schemas import USER_NAMES, USERS
 from tweetlake.session import path_exists, scratch_folder
+from tweetlake.sources.replaced import read_replaced, replace_table
 
 
 def materialise(df: DataFrame, purpose: str) -> DataFrame:
@@ -61,7 +63,8 @@ def compact_table(spark: SparkSession, path: str) -> None:
 
 
 def apply_requests(spark: SparkSession, path: str, requests: DataFrame, admins: DataFrame,
-                   batch_tag: str | None = None, outcomes_path: str | None = None) -> DataFrame:
+                   batch_tag: str | None = None, outcomes_path: str | None = None,
+                   known_ids: DataFrame | None = None, earlier: DataFrame | None = None) -> DataFrame:
     """Validate, authorise and apply a request batch to the wide table; returns the statuses.
 
     Adds are written first, then the partitions holding update or delete
@@ -73,11 +76,16 @@ def apply_requests(spark: SparkSession, path: str, requests: DataFrame, admins:
     and ``batch_tag``: the outcomes are written there before any change and
     reused if the batch runs again, and the added rows go to the partition
     ``source_file = batch_tag``, which a replay overwrites instead of appending.
+
+    Batches that follow each other end like one batch of all their requests if
+    they share ``known_ids`` (``tweet_id``, the ids stored before the first),
+    which decide what is a duplicate, and get the outcomes of the ``earlier``
+    batches, whose updates and deletes also apply to rows added later.
     """
     if outcomes_path and path_exists(spark, f"{outcomes_path}/_SUCCESS"):
         outcomes = spark.read.parquet(outcomes_path)
     else:
-        stored = warehouse.read_wide_table(spark, path)
+        stored = warehouse.read_wide_table(spark, path) if known_ids is None else known_ids
         computed = ops.request_outcomes(requests, admins, stored)
         if outcomes_path:
             computed.write.mode("overwrite").parquet(outcomes_path)
@@ -86,17 +94,16 @@ def apply_requests(spark: SparkSession, path: str, requests: DataFrame, admins:
             outcomes = materialise(computed, "outcomes")
     applied = outcomes.where(F.col("status") == "applied")
     adds = ops.add_rows(applied.where(F.col("op") == "add").select("request_id", "username", "text"))
+    if earlier is not None:
+        before = earlier.where(F.col("status") == "applied")
+        before = before.join(ops.stored_among(before, adds), "tweet_id", "left_semi")
+        adds = ops.remove_ids(ops.apply_updates(adds, _updates(before)), _deletes(before))
     if batch_tag is None:
         warehouse.append_wide_rows(adds, path)
     else:
         warehouse.overwrite_wide_partitions(
             adds.withColumn(warehouse.SOURCE_COLUMN, F.lit(batch_tag)), path)
-    updates = ops.merged_updates(
-        applied.where(F.col("op") == "update").select(
-            F.col("tweet_id").cast("string").alias("tweet_id"), "seq", *ops.UPDATABLE
-        )
-    )
-    deletes = applied.where(F.col("op") == "delete").select("tweet_id").distinct()
+    updates, deletes = _updates(applied), _deletes(applied)
     targets = updates.select("tweet_id").unionByName(deletes)
     warehouse.rewrite_partitions(
         spark, path, targets,
@@ -105,15 +112,63 @@ def apply_requests(spark: SparkSession, path: str, requests: DataFrame, admins:
     return outcomes.select("request_id", "status", "tweet_id")
 
 
-def replace_users_table(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
-    """Replace the users table with ``new_rows``, staged first since they are read from it."""
-    staged = materialise(new_rows.select(*USER_NAMES), "users")
-    staged.write.mode("overwrite").parquet(path)
+def _updates(applied: DataFrame) -> DataFrame:
+    updates = applied.where(F.col("op") == "update")
+    return ops.merged_updates(updates.select(F.col("tweet_id").cast("string").alias("tweet_id"), "seq", *ops.UPDATABLE))
+
+
+def _deletes(applied: DataFrame) -> DataFrame:
+    return applied.where(F.col("op") == "delete").select("tweet_id").distinct()
 
 
 def upsert_users_table(spark: SparkSession, path: str, accepted: DataFrame) -> DataFrame:
     """Insert new authors and replace changed ones in the users table; returns the actions."""
-    users = spark.read.parquet(path)
+    users = read_replaced(spark, path, USERS)
     actions = materialise(normalize.upsert_users(users, accepted), "user-actions")
-    replace_users_table(spark, path, normalize.upserted_users_table(users, actions))
+    if actions.where("action != 'unchanged'").limit(1).count():
+        replace_table(normalize.upserted_users_table(users, actions), path)
     return actions.select("user_id", "username", "account_desc", "observed_at", "action")
+
+
+def save_user_changes(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
+    """Apply profile changes in order to the users table at ``path``; returns how each changed user ends up.
+
+    Every snapshot of an absent user goes.  A present one gets its final
+    profile as the latest snapshot and keeps the older ones.  The table is
+    replaced at once, so an interrupted save leaves the old one, and saving
+    the same changes again gives the same table.
+    """
+    users = read_replaced(spark, path, USERS)
+    saved = materialise(ops.saved_user_changes(users, changes), "saved-users")
+    final = saved.select("user_id", "present", F.col("observed_at").alias("saved_at"))
+    kept = users.join(final, "user_id", "left").where(
+        F.col("present").isNull() | (F.col("present") & (F.col("observed_at") < F.col("saved_at"))))
+    replace_table(kept.select(*USER_NAMES).unionByName(saved.where("present").select(*USER_NAMES)), path)
+    return saved
+
+
+def erase_users(spark: SparkSession, wh: Warehouse, changes: DataFrame) -> DataFrame:
+    """Remove deleted users with all their profiles and tweets; returns ``user_id, n_profiles, n_tweets``.
+
+    A tweet belongs to a user if any of its rows has the user's id; all its
+    rows go, here and in the tables that ``normalize_archive`` writes.  Its id is noted in the table ``erased`` first, so
+    after an interruption another run finds what is left of it, also rows
+    without a user.  A rerun removes nothing more and reports zeros.
+    """
+    ids = materialise(ops.users_to_erase(changes), "users-to-erase")
+    wide = warehouse.read_wide_table(spark, wh.wide).select("tweet_id", "user_id")
+    owned = materialise(wide.join(ids, "user_id", "left_semi").where("tweet_id IS NOT NULL").distinct(), "erased-tweets")
+    users = read_replaced(spark, wh.users, USERS)
+    count = lambda frame, name: frame.groupBy("user_id").agg(F.count(F.lit(1)).alias(name))
+    profiles = count(users.join(ids, "user_id", "left_semi"), "n_profiles")
+    receipts = materialise(ids.join(profiles, "user_id", "left").join(count(owned, "n_tweets"), "user_id", "left").na.fill(0), "receipts")
+    owned.write.mode("append").parquet(wh.erased)
+    tweets = spark.read.schema("tweet_id long, user_id long").parquet(wh.erased).join(ids, "user_id", "left_semi").select("tweet_id").distinct()
+    for table in (wh.hashtags, wh.latest_tweets):
+        if path_exists(spark, table):
+            replace_table(ops.remove_ids(read_replaced(spark, table), tweets), table)
+    if path_exists(spark, wh.history):
+        replace_table(read_replaced(spark, wh.history).join(ids, "user_id", "left_anti"), wh.history)
+    warehouse.rewrite_partitions(spark, wh.wide, tweets, lambda part: ops.remove_ids(part, tweets))
+    replace_table(users.join(ids, "user_id", "left_anti").select(*users.columns), wh.users)
+    return receipts

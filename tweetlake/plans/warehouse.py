@@ -102,8 +102,8 @@ def overwrite_wide_partitions(df: DataFrame, path: str, aligned: bool = False) -
 ID_LIST_MAX = 10_000
 
 
-def affected_partitions(spark: SparkSession, path: str, ids: DataFrame) -> list[tuple]:
-    """``(created_date, source_file)`` values holding at least one of ``ids``; nulls included.
+def affected_partitions(spark: SparkSession, path: str, ids: DataFrame) -> tuple[list[tuple], bool]:
+    """``(created_date, source_file)`` values holding at least one of ``ids``, nulls included; and whether the ids are few.
 
     A change batch usually names few ids: when a count proves there are at
     most ``ID_LIST_MAX``, they become an IN filter that Parquet row-group
@@ -113,12 +113,13 @@ def affected_partitions(spark: SparkSession, path: str, ids: DataFrame) -> list[
         "tweet_id", F.col(DATE_COLUMN).cast("date").alias(DATE_COLUMN),
         F.col(SOURCE_COLUMN).cast("string").alias(SOURCE_COLUMN))
     targets = ids.select("tweet_id").where(F.col("tweet_id").isNotNull()).distinct()
-    if targets.count() <= ID_LIST_MAX:
+    few = targets.count() <= ID_LIST_MAX
+    if few:
         values = [r["tweet_id"] for r in targets.collect()]
         hit = table.where(F.col("tweet_id").isin(values))
     else:
         hit = table.join(targets, "tweet_id", "left_semi")
-    return [tuple(r) for r in hit.select(*PARTITION_COLUMNS).distinct().collect()]
+    return [tuple(r) for r in hit.select(*PARTITION_COLUMNS).distinct().collect()], few
 
 
 def _in_partitions(parts: list[tuple]):
@@ -134,17 +135,19 @@ def rewrite_partitions(spark: SparkSession, path: str, ids: DataFrame,
     ``change`` maps the rows of the affected partitions (18 columns) to their
     new rows.  Partitions left empty are cleared.
     """
-    parts = affected_partitions(spark, path, ids)
+    parts, few = affected_partitions(spark, path, ids)
     if not parts:
         return 0
     part = spark.read.schema(STORED_SCHEMA).parquet(path).where(_in_partitions(parts))
     changed = change(part.select(*WIDE_NAMES, F.col(SOURCE_COLUMN).cast("string").alias(SOURCE_COLUMN)))
-    # Rows are read one partition per task; when the change set is broadcast (the
-    # usual case for a batch of requests) they keep that alignment, so each
-    # partition is written by its own tasks without another shuffle.
+    # Rows are read one partition per task; when the change set is small enough to be
+    # broadcast (the usual case for a batch of requests) they keep that alignment, so
+    # each partition is written by its own tasks.  A large one shuffles the rows, which
+    # are then gathered by partition, or every task would write a file to each.
     staging = scratch_folder(spark, "rewrite")
-    with_partition(changed).write.partitionBy(*PARTITION_COLUMNS).parquet(staging)
-    staged = spark.read.parquet(staging)
+    changed = with_partition(changed)
+    (changed if few else clustered(changed)).write.partitionBy(*PARTITION_COLUMNS).parquet(staging)
+    staged = spark.read.schema(STORED_SCHEMA).parquet(staging)
     kept = listed_partitions(staged)
     overwrite_wide_partitions(staged, path, aligned=True)
     emptied = [p for p in parts if p not in kept]

@@ -55,6 +55,10 @@ PROFILE_NAMES = [
 ]
 USER_NAMES = PROFILE_NAMES + ["observed_at"]
 
+_TYPES = {name: kind.simpleString() for name, kind in WIDE_COLUMNS} | {"observed_at": "timestamp"}
+TWEETS = ", ".join(f"{name} {_TYPES[name]}" for name in TWEET_NAMES)
+USERS = ", ".join(f"{name} {_TYPES[name]}" for name in USER_NAMES)
+
 # Result shapes of the lookup API.
 BRIEF_NAMES = ["id", "text", "user"]
 DETAIL_NAMES = ["tweet_id", "user_id", "text", "posted_time", "language"]
