@@ -179,6 +179,18 @@ def test_toxicity_tells_unseen_texts_apart(spark, odd, empty):
     assert {r.score for r in toxicity.with_toxicity(odd, nothing).collect()} == {0.0}
 
 
+def test_long_labelled_texts_teach_too(spark):
+    """Words that only very long texts hold, all along them, are learned."""
+    rows = []
+    for i, text, toxic in labelled(300, random.Random(6)):
+        rows.append((i, " ".join([text] * (1 + toxicity.SAMPLE_CHARS // len(text)) * 2) if toxic else text, toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(table, table)
+    new = spark.createDataFrame(list(labelled(200, random.Random(7))), "doc_id long, text string, toxic int")
+    found = toxicity.with_toxicity(new, model).collect()
+    assert sum((r.score >= 0.7) == (r.row.toxic == 1) for r in found) >= 0.9 * len(found)
+
+
 def test_labels_are_drawn_in_every_partition_first(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "SAMPLE_PER_LABEL", 20)
     labels = spark.range(1000).select(F.col("id").alias("doc_id"), (F.col("id") % 10 == 0).cast("int").alias("toxic"))
@@ -281,6 +293,14 @@ def test_short_texts_without_known_ngrams_stay(spark):
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1}
 
 
+def test_documents_go_by_evidence_and_not_by_length(spark):
+    known = "some words of a known language "
+    rows = [(0, known, "en"), (1, known * 9, "en"), (2, known * 2 + "Привет, как твои дела сегодня?", None), (3, "Привет", None),
+            (4, "Привет, как твои дела сегодня? Очень хорошо, спасибо.", None), (5, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1, 2, 3}
+
+
 def brute_fingerprint(text):
     w = words(lower(text))
     shingles = [" ".join(w[i : i + 4]) for i in range(len(w) - 3)] or ([" ".join(w)] if w else [])
@@ -388,9 +408,10 @@ def brute_log_probability(training, text):
     return result
 
 
-@pytest.mark.parametrize("share", [ppm.GRAM_SHARE, 0.01])
-def test_rare_continuations_count(spark, monkeypatch, share):
-    monkeypatch.setattr(ppm, "GRAM_SHARE", share)
+@pytest.mark.parametrize("held, gathered", [(ppm.HELD_GRAMS, ppm._GATHERED), (30, 20), (0, 1)])
+def test_rare_continuations_count(spark, monkeypatch, held, gathered):
+    monkeypatch.setattr(ppm, "HELD_GRAMS", held)
+    monkeypatch.setattr(ppm, "_GATHERED", gathered)
     monkeypatch.setattr(ppm, "_CHUNK", 50)
     common, rare, unseen = "the same few words again and again", "quixotic zephyrs vex", "quixotic zebras vex the same"
     training = spark.range(100_000).select(F.lit(common).alias("text")).union(spark.createDataFrame([(rare,)], "text string"))
@@ -398,3 +419,11 @@ def test_rare_continuations_count(spark, monkeypatch, share):
     counts = {common.encode(): 100_000, rare.encode(): 1}
     for r in ppm.score_texts(asked, training).collect():
         assert r.score == pytest.approx(brute_log_probability(counts, r.row.name.encode()))
+
+
+def test_marked_texts_train_like_a_table_of_their_own(spark):
+    texts = [("the cat sat", True), ("the hat", False), ("a cat", None), (None, True), ("the cat sat", True)]
+    table = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, learned boolean")
+    both = [{r.row.doc_id: (r.n_known, r.train_tokens, pytest.approx(r.score)) for r in ppm.score_texts(table, t).collect()}
+            for t in ("learned", table.where("learned"))]
+    assert both[0] == both[1]

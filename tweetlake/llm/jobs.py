@@ -107,8 +107,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score``.  The models learn from nine folds in ten; ``held_out`` marks the tenth.
     """
-    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", (fold("doc_id", 10) == 0).alias("held_out"))
-    scored = ppm.score_texts(documents, documents.where(~F.col("held_out")))
+    held_out = fold("doc_id", 10) == 0
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("learned"))
+    scored = ppm.score_texts(documents, training="learned")
     return scored.select("row.doc_id", "row.held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

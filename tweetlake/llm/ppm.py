@@ -28,20 +28,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tweetlake.llm.text import flat_bytes, slices
-from tweetlake.session import cut_lineage
+from tweetlake.session import cut_lineage, discard_scratch, scratch_folder
 
 #: Bytes of the longest context; with the next byte they fit one long.
 ORDER = 6
-#: Every task holds the words that make up this share of the training data, and the continuations that make
-#: up this share of the scored texts, so at most 1 / share of them.  Others are joined; scores are the same.
-SHARE, GRAM_SHARE = 1e-6, 1e-7
+#: Every task holds the words that make up this share of the training data, so at most 1 / share of them, and
+#: so many of the continuations that the scored texts use most.  Others are joined; scores are the same.
+SHARE, HELD_GRAMS = 1e-6, 4_000_000
 #: Contexts that end in the same bytes, so many, are modelled together.
 ENDING = 3
 #: Stands for the end of a text, and for what precedes it; no UTF-8 text holds this byte.
 _END = b"\xff"
 _CHUNK = 1 << 20
-#: Text that is counted at once, in bytes.
-_COUNTED = 8 << 20
+#: Text that is counted at once, in bytes, and the distinct continuations that a task gathers before it passes them on.
+_COUNTED, _GATHERED = 8 << 20, 6_000_000
 
 
 def _canonical(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -63,10 +63,41 @@ def _grams(joined: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return packed[inside[ORDER:]], at - ORDER * np.arange(len(at))
 
 
+def _added_up(counted: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """One sorted table of grams and counts from several; counts of the same gram are added."""
+    grams, *counts = (np.concatenate(column) for column in zip(*counted))
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.diff(grams, prepend=-1))
+    return grams[first], *(np.add.reduceat(c[order], first) if len(first) else c for c in counts)
+
+
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``gram, n, uses`` of texts that are ``learned``, ``scored`` or both."""
+    gathered, last = [], 0
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        columns = _added_up(gathered)
+        for start in range(0, len(columns[0]), _CHUNK):
+            yield pa.RecordBatch.from_arrays([pa.array(c[start : start + _CHUNK]) for c in columns], ["gram", "n", "uses"])
+        gathered.clear()
+
     for batch in slices(batches, "text", _COUNTED):
-        found, counts = np.unique(_grams(_canonical(batch.column("text"))[1])[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["gram", "n"])
+        for learned in (True, False):
+            for scored in (True, False):
+                wanted = pc.and_(pc.equal(batch.column("learned"), learned), pc.equal(batch.column("scored"), scored))
+                texts = batch.column("text").filter(wanted)
+                if len(texts):
+                    found, counts = np.unique(_grams(_canonical(texts)[1])[0], return_counts=True)
+                    gathered.append((found, counts * learned, counts * scored))
+        if sum(len(g) for g, *_ in gathered) > last + _GATHERED:
+            gathered[:] = [_added_up(gathered)]
+            last = len(gathered[0][0])
+            if last > _GATHERED // 2:
+                yield from passed_on()
+                last = 0
+    if gathered:
+        yield from passed_on()
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,12 +189,34 @@ def _whole_endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def count_continuations(documents: DataFrame, training: DataFrame) -> DataFrame:
+def count_continuations(documents: DataFrame, training: DataFrame | str) -> DataFrame:
     """``gram, n, uses``: how often each context and next byte occur in the training texts and in the documents."""
-    count = lambda texts: texts.select("text").mapInArrow(_count_grams, "gram long, n long")
-    none = F.lit(0).cast("long")
-    both = count(training).withColumn("uses", none).union(count(documents).select("gram", none, "n"))
-    return both.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    if isinstance(training, str):
+        texts = documents.select("text", F.coalesce(training, F.lit(False)).alias("learned"), F.lit(True).alias("scored"))
+    else:
+        marked = lambda frame, learned: frame.select("text", F.lit(learned).alias("learned"), F.lit(not learned).alias("scored"))
+        texts = marked(documents, False).union(marked(training, True))
+    counted = texts.mapInArrow(_count_grams, "gram long, n long, uses long")
+    return counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+
+
+def _least_uses(grams: DataFrame) -> int:
+    """From so many uses on, at most ``HELD_GRAMS`` continuations are used as often."""
+    size = F.floor(F.log2("uses") * 8)
+    held, least = 0, 0
+    for row in grams.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("n"), F.min("uses").alias("uses"), F.max("uses").alias("most")).orderBy(F.desc("size")).collect():
+        held += row.n
+        if held > HELD_GRAMS:
+            return least or row.most + 1
+        least = row.uses
+    return 0
+
+
+def _written(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """``df`` as a table in the shared folder, and where it lies."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), folder
 
 
 def continuation_logs(counted: DataFrame) -> DataFrame:
@@ -191,9 +244,12 @@ def continuation_logs(counted: DataFrame) -> DataFrame:
     return together.mapInArrow(model, "gram long, uses long, log double")
 
 
-def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame | str) -> DataFrame:
     """Score every row of ``documents`` (``text`` and others) with models of the texts in ``training``.
 
+    ``training`` may also name a boolean column of ``documents`` that marks the
+    texts to learn from; each text is then read once for both.
+
     Returns the row as the struct ``row`` and: ``n_tokens`` (words and an
     end), ``n_known`` (tokens that occur in the training texts),
     ``train_tokens`` (all their tokens), ``base_score`` (log10 probability by
@@ -201,8 +257,12 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     A null text counts as empty and consists of an end.
     """
     spark = documents.sparkSession
-    grams = cut_lineage(continuation_logs(cut_lineage(count_continuations(documents, training))))
-    least_uses = (grams.agg(F.sum("uses")).head()[0] or 0) * GRAM_SHARE
+    counted, counts_folder = _written(count_continuations(documents, training), "continuations")
+    grams, _ = _written(continuation_logs(counted), "continuation-logs")
+    discard_scratch(spark, counts_folder)
+    if isinstance(training, str):
+        training = documents.where(training)
+    least_uses = _least_uses(grams)
     frequent = grams.where(F.col("uses") >= least_uses).select("gram", "log").toArrow().sort_by("gram")
     frequent = spark.sparkContext.broadcast((frequent["gram"].to_numpy(), np.append(frequent["log"].to_numpy(), 0.0)))
     vocabulary = cut_lineage(training.select("text").mapInArrow(_count_words, "word string, n long")

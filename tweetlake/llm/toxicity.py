@@ -19,13 +19,14 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tweetlake.llm.text import Memo, slices
 
-#: Labelled texts of each label that training reads at most, and their largest size in characters.
-SAMPLE_PER_LABEL, SAMPLE_CHARS = 4_000, 50_000
+#: Labelled texts of each label that training reads at most, the characters it reads of one, and in how many
+#: stretches, spread evenly, it reads a longer text.
+SAMPLE_PER_LABEL, SAMPLE_CHARS, STRETCHES = 4_000, 50_000, 100
 #: Bytes of the toxic and of the ordinary dictionary.
 TOXIC_DICTIONARY, ORDINARY_DICTIONARY = 8 << 10, 32 << 10
 #: Candidates for the share of a window, in percent, that the toxic dictionary must save to make it a hit.
@@ -204,15 +205,23 @@ def draw_labels(labels: DataFrame) -> DataFrame:
     return ordinary.union(toxic).select("doc_id", "toxic")
 
 
+def _stretches(text: str) -> Column:
+    """A text of up to ``SAMPLE_CHARS`` characters whole, of a longer one as many, from all its parts."""
+    size = SAMPLE_CHARS // STRETCHES
+    start = lambda i: (F.lit(1) + i * (F.length(text) - size) / (STRETCHES - 1)).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), F.lit(STRETCHES - 1)), lambda i: F.substring(F.col(text), start(i), F.lit(size)))
+    return F.when(F.length(text) <= SAMPLE_CHARS, F.col(text)).otherwise(F.array_join(parts, " "))
+
+
 def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from a bounded sample of the labelled documents.
 
     ``labels`` has ``doc_id, toxic``; rows with a null in either are ignored,
     and an id with both labels counts as toxic.  At most ``SAMPLE_PER_LABEL``
-    documents of each label, of at most ``SAMPLE_CHARS`` characters, come to
-    the driver; which ones depends on their ids alone.
+    documents of each label come to the driver, which ones depends on their
+    ids alone, and of each at most ``SAMPLE_CHARS`` characters.
     """
-    sample = (documents.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", F.col("text").cast("binary").alias("text"))
+    sample = (documents.where(F.col("text").isNotNull()).select("doc_id", _stretches("text").cast("binary").alias("text"))
               .join(F.broadcast(draw_labels(labels)), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
               .toArrow().sort_by([("doc_id", "ascending")]))
     return learn(sample["text"].to_pylist(), sample["toxic"].to_pylist())
