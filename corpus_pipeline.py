@@ -8,6 +8,7 @@ shared folder and reads it back for the next.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +18,25 @@ from tweetlake.llm import language, mixing, pieces, simhash, toxicity
 from tweetlake.llm.jobs import PIECE_MODEL
 from tweetlake.session import scratch_folder
 
-#: A text with fewer characters can lack every known n-gram and still be in a known language.
-SHORT = 20
+#: At least this share of the n-grams of a text in a known language are known, and how unlikely a text may be under that.
+KNOWN_SHARE, UNLIKELY = 0.2, 1e-4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a letter, and longer ones that share no n-gram with any known language."""
+    """Drop documents in no language: those without a letter, and those with too few n-grams of any known language.
+
+    How few are too few depends on the evidence: the chance that a text with
+    ``KNOWN_SHARE`` known n-grams has so few among so many must be below
+    ``UNLIKELY``.  So a short text stays, and so does a long one in a known
+    language, whatever else it holds.  Repeated rows stay or go together.
+    """
     model = language.train_language_filter(docs)
     found = language.with_language(docs, model)
-    told = (F.col("coverage") > 0) | (F.length("row.text") < SHORT)
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & told).select("row.*")
+    share, n = F.col("coverage"), F.octet_length("row.text")
+    surprise = F.when(share > 0, share * F.log(share / KNOWN_SHARE)).otherwise(0.0) + F.when(
+        share < 1, (1 - share) * F.log((1 - share) / (1 - KNOWN_SHARE))).otherwise(0.0)
+    foreign = (share < KNOWN_SHARE) & (n * surprise > -math.log(UNLIKELY))
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) & ~foreign).select("row.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
