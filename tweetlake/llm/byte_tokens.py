@@ -16,18 +16,17 @@ import hashlib
 import heapq
 import json
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from tweetlake.llm.text import slices
+from tweetlake.llm.text import share, slices
 from tweetlake.llm.tokens import byte_characters
 
 #: How byte-level tokenizers split a text into words.
@@ -202,10 +201,10 @@ class ByteEncoder:
         return b"".join([self.bytes_of.get(i, b"") for i in ids]).decode("utf-8", "replace")
 
 
-def _shared_encoder(spark: SparkSession, tokenizer_path: str) -> Broadcast[ByteEncoder]:
+def _shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], ByteEncoder]:
     """An encoder made once; its size is that of the vocabulary."""
     with open(tokenizer_path, encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(ByteEncoder(file.read()))
+        return share(spark, ByteEncoder(file.read()))
 
 
 def encode_byte_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -216,7 +215,7 @@ def encode_byte_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = _shared_encoder(documents.sparkSession, tokenizer_path)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value
+        encoder = shared()
         for batch in slices(batches, "text"):
             found = encoder.encode(pc.fill_null(batch.column("text"), ""))
             ends = np.cumsum([0, *map(len, found)]) // 4
@@ -232,7 +231,7 @@ def decode_byte_tokens(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = _shared_encoder(encoded.sparkSession, tokenizer_path)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value
+        encoder = shared()
         for batch in batches:
             texts = pa.array([encoder.decode(ids or ()) for ids in batch.column("ids").to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
@@ -249,7 +248,7 @@ def byte_token_digests(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = _shared_encoder(documents.sparkSession, tokenizer_path)
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value
+        encoder = shared()
         sha = lambda data: hashlib.sha256(data).hexdigest()
         for batch in slices(batches, "text"):
             found = encoder.encode(pc.fill_null(batch.column("text"), ""))

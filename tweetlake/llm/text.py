@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: A word is a run of anything but ASCII white space.
@@ -37,6 +39,19 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 4 <<
             start = stop
 
 
+def share(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Send ``value`` to every Python worker once; the function returned gives it to tasks, with all it remembers from earlier ones."""
+    sent = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def held() -> Any:
+        box = sent.value
+        if "value" not in box:
+            box["value"] = cloudpickle.loads(box["packed"])
+        return box["value"]
+
+    return held
+
+
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a binary column as one array, and the ``n + 1`` offsets of its rows (null: empty)."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tweetlake.llm.text import Memo, WordTable, slices
+from tweetlake.llm.text import Memo, WordTable, share, slices
 from tweetlake.session import bounded_broadcast
 
 LAYOUT = {
@@ -68,7 +68,8 @@ class TextEncoder:
         # A word with one of these may hold a contraction or a special token and goes to the tokenizer whole.
         self.marks = {"'", *(c for content in special for c in content if not c.isalpha())} if self.by_word else set()
         self.characters = byte_characters()
-        self.parts = Memo(lambda part: array("I", self._ids(part)).tobytes(), 1_000_000)
+        self.parts = Memo(lambda part: array("I", self._ids(part)).tobytes(), 500_000)
+        self.words = Memo(self._word, 1_000_000)
 
     def _word(self, word: str) -> bytes:
         """The ids of a word, 4 bytes each."""
@@ -93,7 +94,7 @@ class TextEncoder:
             found = [e.ids for e in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
             return np.array([i for ids in found for i in ids], "u4"), np.array([len(ids) for ids in found], "i8")
         table = WordTable(pc.replace_substring(texts, "\n", " "))
-        parts = [self._word(w) for w in table.words]
+        parts = [self.words[w] for w in table.words]
         at, each = table.spread(parts)
         ends = np.concatenate([[0], np.cumsum(each)])[table.offsets]
         return np.frombuffer(b"".join(parts), "<u4")[at], np.diff(ends)
@@ -107,11 +108,11 @@ def write_tokens(documents: DataFrame, tokenizer_path: str, path: str, end_id: i
     repeat an id follow each other in an order that depends on their texts.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = file.read()
+        shared = share(documents.sparkSession, TextEncoder(file.read()))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, written = TextEncoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, written = shared(), TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text", 2 << 20):
             ids, counts = encoder.encode(pc.fill_null(batch.column("text"), ""))
             ids = np.insert(ids, np.cumsum(counts), end_id)

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tweetlake.llm.text import share
 from tweetlake.session import bounded_broadcast, cut_lineage
 
 #: Split points of a node, and the entries that a leaf may hold.
@@ -129,13 +130,13 @@ def _points(batch: pa.RecordBatch, parts: int) -> np.ndarray:
 def _moved(points: DataFrame, books: np.ndarray) -> np.ndarray:
     """The codebooks after one round: every entry becomes the rounded-down mean of the parts nearest to it."""
     parts, n_entries, width = books.shape
-    shared = points.sparkSession.sparkContext.broadcast([EntryTree(b) for b in books])
+    trees = share(points.sparkSession, [EntryTree(b) for b in books])
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, counts = np.zeros(books.shape, "i8"), np.zeros((parts, n_entries), "i8")
         for batch in batches:
             x = _points(batch, parts)
-            for p, tree in enumerate(shared.value):
+            for p, tree in enumerate(trees()):
                 number, _ = tree.nearest(x[:, p])
                 order = np.argsort(number, kind="stable")
                 entries, first, n = np.unique(number[order], return_index=True, return_counts=True)
@@ -153,7 +154,6 @@ def _moved(points: DataFrame, books: np.ndarray) -> np.ndarray:
     moved = books.copy()
     for row in added:  # At most one row for each entry.
         moved[row.part, row.entry] = [row[f"s{i}"] // row.n for i in range(width)]
-    shared.unpersist()
     return moved
 
 
@@ -176,13 +176,13 @@ def learn_codebooks(points: DataFrame, parts: int = 4, n_entries: int = 256, rou
 
 def encode_vectors(points: DataFrame, books: np.ndarray) -> DataFrame:
     """``points`` with ``code`` (the number of each part's nearest entry) and ``error`` (the squared distances' sum) for ``point``."""
-    shared = points.sparkSession.sparkContext.broadcast([EntryTree(b) for b in books])
+    trees = share(points.sparkSession, [EntryTree(b) for b in books])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, _ROWS) for i in range(0, whole.num_rows, _ROWS)):
                 x = _points(batch, len(books))
-                found = [tree.nearest(x[:, p]) for p, tree in enumerate(shared.value)]
+                found = [tree.nearest(x[:, p]) for p, tree in enumerate(trees())]
                 codes = pa.array(list(np.stack([n for n, _ in found], 1).astype("i4")), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c) for c in kept), codes, pa.array(np.sum([d for _, d in found], 0))], [*kept, "code", "error"])
