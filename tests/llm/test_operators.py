@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import base64
 import hashlib
 import math
 import os
@@ -328,7 +329,8 @@ def test_simhash_links_all_close_fingerprints(spark, odd, empty, monkeypatch):
     assert simhash.simhash_groups(odd).count() == odd.count() and simhash.simhash_groups(empty).count() == 0
 
 
-def test_archives_hold_each_payload_once(spark):
+def test_archives_hold_each_payload_once(spark, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 100)
     html = [None, "", "<p>x</p>", "<p>x</p>", "WARC/1.1\r\n\r\n", "é" * 100000, "<p>x</p>"]
     rows = [(i, f"http://e/{i}" if i else None, h, 1) for i, h in enumerate(html)]
     rows += [rows[2], (None, "http://e/none", "<p>x</p>", 1), (None, None, "only", 1)]
@@ -342,7 +344,10 @@ def test_archives_hold_each_payload_once(spark):
     assert sorted((r.record_type, r.refers_to) for r in found if r.page_id == 2) == [("response", None), ("revisit", 2)]
     sizes = {r.page_id: r.payload_bytes for r in found}
     assert all(sizes[i] == len((h or "").encode()) for i, h in enumerate(html))
-    one = warc.read_archives(index.where("page_id = 5"), folder).collect()
+    assert all(r.payload_digest == base64.b32encode(hashlib.sha1((html[r.page_id or 0] or "").encode()).digest()).decode()
+               for r in found if r.page_id)
+    assert warc.read_archives(index, folder).rdd.getNumPartitions() > 1
+    one = warc.read_archives(warc.read_index(spark, folder).where("page_id = 5"), folder).collect()
     assert [r.payload.decode() for r in one] == [html[5]]
     assert warc.read_archives(warc.write_archives(pages.limit(0), folder, "2024-01-01T00:00:00Z"), folder).count() == 0
     small = warc.write_archives(pages, folder, "2024-01-01T00:00:00Z", least_bytes=9)

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tweetlake.llm.text import slices
@@ -25,6 +25,8 @@ from tweetlake.session import bounded_broadcast, cut_lineage
 INDEX = "file string, offset long, length long, url string, payload_digest string, page_id long"
 #: Records at most this far apart are fetched together, up to so many bytes at once.
 GAP, RANGE = 64 << 10, 8 << 20
+#: What one task reads of the archives, in bytes.
+TASK_BYTES = 8 << 20
 _ID = "urn:x-page:"
 
 
@@ -94,7 +96,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
     ``least_bytes`` bytes, the one with the smallest id is stored as a
     response and the others revisit it.  Each attempt of a task writes a file
     of its own and the index names the files of the attempts that counted, so
-    a lost executor leaves at most an unlisted file behind.
+    a lost executor leaves at most an unlisted file behind.  The index is
+    kept beside the archives; ``read_index`` finds it later.
     """
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +119,14 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
             out.close()
 
     records = _with_originals(pages.withColumn("page_id", F.col("page_id").cast("long")), least_bytes)
-    return cut_lineage(records.mapInArrow(write, INDEX))
+    index = f"{folder.rstrip('/')}/index/{uuid.uuid4().hex}"
+    records.mapInArrow(write, INDEX).write.parquet(index)
+    return pages.sparkSession.read.schema(INDEX).parquet(index)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index of everything written to ``folder`` so far."""
+    return spark.read.schema(INDEX).option("recursiveFileLookup", "true").parquet(f"{folder.rstrip('/')}/index")
 
 
 _INDEX_ARROW = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("url", pa.string()),
@@ -139,7 +149,10 @@ def read_archives(index: DataFrame, folder: str, with_payload: bool = True) -> D
 
     schema = pa.schema([(c.split()[0], {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}[c.split()[1]])
                         for c in columns.split(", ")])
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Places are small, so Spark would give them all to one task, however much there is to read.
+    tasks = (index.agg(F.sum("length")).head()[0] or 0) // TASK_BYTES + 1
+    places = (index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
+              .sortWithinPartitions("file", "offset"))
     return places.mapInArrow(read, columns)
 
 
