@@ -205,6 +205,16 @@ def test_compaction_keeps_latest_extraction(spark):
     assert len(got) == 1 and got[0]["text"] == "new"
 
 
+def test_accounts_of_a_very_common_name_are_dealt_over_tasks(spark, monkeypatch):
+    from tweetlake.operators import identity
+
+    monkeypatch.setattr(identity, "HUB_EDGES", 20)
+    pairs = [(i, "everyone") for i in range(100, 400)] + [(i, f"n{i % 7}") for i in range(300, 420)] + [(5, "n3"), (1, "alone")]
+    edges = spark.createDataFrame(pairs, "user_id long, username string")
+    found = {r.user_id: r.label for r in identity.connected_ids(edges).collect()}
+    assert found == {**{i: 5 for i in range(100, 420)}, 5: 5, 1: 1}
+
+
 def test_identity_chains(spark):
     tweets = wide_rows(spark, [{"tweet_id": 1, "user_id": 1, "username": "a"},
                                {"tweet_id": 2, "user_id": 2, "username": "a"},
