@@ -5,9 +5,11 @@ All rows are made up for the tests.
 
 import datetime as dt
 import math
+import random
+from collections import Counter
 
 from tests.helpers import T0, wide_rows
-from tweetlake.operators import activity, search_index
+from tweetlake.operators import activity, search_index, topics
 
 DAY = dt.timedelta(days=1)
 
@@ -80,3 +82,17 @@ def test_searches_read_the_postings_of_their_words_alone(spark, tmp_path):
     empty = str(tmp_path / "empty")
     search_index.write_word_index(wide_rows(spark, [{"tweet_id": 1, "text": "?"}]), empty)
     assert search_index.ranked_search(spark, empty, ["red"]).count() == 0
+
+
+def test_planted_topics_are_found_again_in_every_run(spark):
+    draw = random.Random(5)
+    subjects = [[f"{name}{i}" for i in range(40)] for name in ("sport", "food", "music", "space")]
+    filler = [f"the{i}" for i in range(6)]
+    rows = [{"tweet_id": i, "text": " ".join(draw.choices(subjects[i % 4], k=7) + draw.choices(filler, k=5)), "extracted_at": T0} for i in range(1200)]
+    rows += [{"tweet_id": 5000, "text": None}, {"tweet_id": 5001, "text": "?!"}, rows[0]]
+    runs = [{r.tweet_id: (r.topic, r.topic_words) for r in topics.discover_topics(wide_rows(spark, rows, n), n_topics=4).collect()} for n in (2, 5)]
+    assert runs[0] == runs[1] and len(runs[0]) == 1202
+    groups = [Counter(runs[0][i][0] for i in range(1200) if i % 4 == s).most_common(1)[0] for s in range(4)]
+    assert len({topic for topic, _ in groups}) == 4 and sum(n for _, n in groups) >= 0.98 * 1200
+    assert all(len({w.rstrip("0123456789") for w in words.split()}) == 1 for _, words in runs[0].values())
+    assert topics.discover_topics(wide_rows(spark, [{"tweet_id": 1, "text": "alone"}])).collect()[0].topic == 1

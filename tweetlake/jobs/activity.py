@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tweetlake.jobs.sql import hashtag_entries_cte
-from tweetlake.operators import activity
+from tweetlake.operators import activity, topics
 from tweetlake.session import scratch_folder, use_utc
 from tweetlake.sources.tables import read_table
 
@@ -119,3 +119,8 @@ SELECT words, count(DISTINCT user_id), count(DISTINCT tweet_id), any_value(first
        min(user_id) FILTER (created_at = first_at)
 FROM posts JOIN firsts USING (words) WHERE words <> '' GROUP BY words HAVING count(DISTINCT user_id) > 1
 """
+
+
+def discover_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn the archive's topics and return every tweet's main one."""
+    return topics.discover_topics(_tweets(spark, tables_dir))
