@@ -45,10 +45,9 @@ def test_proposals_that_merging_would_not_give_are_found(path):
     with open(path, encoding="utf-8") as file:
         encoder = byte_tokens.ByteEncoder(file.read())
     draw = random.Random(2)
-    merged = []
-    exact = encoder._merge
-    encoder._merge = lambda word: merged.append(word) or exact(word)
-    words = list({"".join(draw.choices("abdehinorstu", k=draw.randint(2, 12))) for _ in range(5000)})
+    merged, exact, together = [], encoder._merge, encoder._merge_short
+    encoder._merge_short = lambda failing: merged.extend(failing) or together(failing)
+    words = list({"".join(draw.choices("abdehinorstu", k=draw.randint(2, 12))) for _ in range(5000)}) + ["a" * n for n in range(1, 64)]
     encoder._learn(words)
     for word in words:
         assert memoryview(encoder.known[word]).cast("I").tolist() == encoder.ids[exact(word.encode())].tolist()

@@ -34,6 +34,8 @@ _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: White space after a blank; only there can a word begin elsewhere than at a blank's left.
 _WIDE_GAP = r" [\s\x{0B}\x{85}\p{Z}]"
 _BYTES, _NEVER = 256, np.iinfo("i8").max
+#: Words of up to so many bytes are merged together, longer ones one by one.
+_SHORT = 64
 #: Distinct words that a task remembers.
 _KNOWN_WORDS = 1_000_000
 
@@ -100,8 +102,7 @@ class ByteEncoder:
         until_a, until_b = np.full(len(a), _NEVER), np.full(len(a), _NEVER)
         while len(rows):
             if whole:
-                at = np.minimum(np.searchsorted(self.pair_keys, key := a << 32 | b), len(self.pair_keys) - 1)
-                due = np.where(self.pair_keys[at] == key, self.pair_symbols[at], _NEVER)
+                due = self._due(a, b)
                 # Of two equal pairs that overlap, the left one is merged first.
                 crossed = (due < until_a) & (due <= until_b) & (due < _NEVER)
                 apart[rows[crossed]] = False
@@ -125,8 +126,38 @@ class ByteEncoder:
             start = end
         return found
 
+    def _due(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The symbol that each pair merges into, or ``_NEVER``."""
+        key = a << 32 | b
+        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == key, self.pair_symbols[at], _NEVER)
+
+    def _merge_short(self, words: list[bytes]) -> list[list[int]]:
+        """The symbols of many words: each round merges every word's first due pair wherever the word has it."""
+        symbols = np.frombuffer(b"".join(words), "u1").astype("i8")
+        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        done = []
+        while len(symbols):
+            first = np.diff(owner, prepend=-1) != 0
+            due = np.append(np.where(first[1:], _NEVER, self._due(symbols[:-1], symbols[1:])), _NEVER)
+            least = np.minimum.reduceat(due, np.flatnonzero(first))[np.cumsum(first) - 1]
+            more = least < _NEVER
+            done.append((owner[~more], symbols[~more]))
+            symbols, owner, hit = symbols[more], owner[more], (due == least)[more]
+            least = least[more]
+            # Where equal pairs overlap, every other one merges, from the left.
+            place = np.arange(len(hit))
+            hit &= (place - np.maximum.accumulate(np.where(hit, -1, place))) % 2 == 1
+            symbols[hit] = least[hit]
+            stay = ~np.concatenate([[False], hit[:-1]]) if len(hit) else hit
+            symbols, owner = symbols[stay], owner[stay]
+        owner, symbols = (np.concatenate(part) for part in zip(*done))
+        ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
+        symbols = symbols[np.argsort(owner, kind="stable")].tolist()
+        return [symbols[a:b] for a, b in zip([0, *ends], ends)]
+
     def _merge(self, word: bytes) -> list[int]:
-        """The symbols of a word, by merging pairs in order."""
+        """The symbols of a word of any length, by merging pairs in order."""
         symbols, merged = list(word), self.merged
         after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
         due = [(m, i) for i in range(len(word) - 1) if (m := merged.get(symbols[i] << 32 | symbols[i + 1]))]
@@ -152,14 +183,19 @@ class ByteEncoder:
         ends = np.cumsum(np.fromiter(map(len, proposed), "i8", len(proposed)))
         crossed = np.append(~self._never_cross(flat[:-1], flat[1:]), False) if len(flat) else np.zeros(0, bool)
         crossed[ends - 1] = False
-        for i in np.unique(np.searchsorted(ends, np.flatnonzero(crossed), "right")).tolist():
-            proposed[i] = self._merge(spelt[i])
+        failing = np.unique(np.searchsorted(ends, np.flatnonzero(crossed), "right")).tolist()
+        short = [i for i in failing if len(spelt[i]) <= _SHORT]
+        for i, found in zip(short, self._merge_short([spelt[i] for i in short]) if short else []):
+            proposed[i] = found
+        for i in failing:
+            if len(spelt[i]) > _SHORT:
+                proposed[i] = self._merge(spelt[i])
         ids = self.ids
         self.known.update((w, ids[p].tobytes()) for w, p in zip(words, proposed))
 
     def _words(self, text: str) -> list[str]:
         """A text's words and special tokens."""
-        parts = self.specials.split(text) if self.specials else [text]
+        parts = self.specials.split(text) if any(map(text.__contains__, self.special)) else [text]
         split = _WORDS.findall
         if not text.isascii() and not self.newer_letters.isdisjoint(text):
             split = _library_words
