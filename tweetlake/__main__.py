@@ -20,13 +20,13 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tweetlake.jobs import activity, archive, exports, reads, tables
+from tweetlake.jobs import accounts, activity, archive, exports, reads, tables
 from tweetlake.plans.layout import Warehouse
 from tweetlake.plans.loads import daily_load, incremental_load, refresh
 from tweetlake.plans.warehouse import read_wide_table
 from tweetlake.streaming import ingest
 
-_MODULES = (activity, archive, reads, tables, exports)
+_MODULES = (accounts, activity, archive, reads, tables, exports)
 _HELPERS = {"tweet_rows", "user_profiles"}
 
 

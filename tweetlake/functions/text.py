@@ -49,3 +49,17 @@ def words(c: Column) -> Column:
 def lower_words(c: Column) -> Column:
     """Words of ``c`` after full Unicode lower-casing."""
     return words(F.lower(c))
+
+
+# A handle is a run of Unicode letters, digits and underscores right after "@".
+_MENTION = r"@([\p{L}\p{N}_]+)"
+
+
+def mentioned_handles(c: Column) -> Column:
+    """Array of the handles that ``c`` mentions, in order, without their ``@``."""
+    return F.regexp_extract_all(c, F.lit(_MENTION), 1)
+
+
+def mask_handles(c: Column) -> Column:
+    """``c`` with every mentioned handle replaced by ``user``."""
+    return F.regexp_replace(c, _MENTION, "@user")

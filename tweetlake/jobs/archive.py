@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tweetlake.jobs.sql import CONVERTED_CTE
@@ -9,6 +11,7 @@ from tweetlake.operators import search_index
 from tweetlake.operators.loads import reconcile_loads as reconcile
 from tweetlake.plans import loads
 from tweetlake.plans.layout import Warehouse
+from tweetlake.plans.publish import publish_archive as publish
 from tweetlake.session import scratch_folder, use_utc
 from tweetlake.sources.tables import read_table
 
@@ -67,3 +70,10 @@ SELECT f, f IN (SELECT file_path FROM landing_records), (SELECT count(*) FROM fi
        (SELECT count(*) FROM held WHERE file_path = f), (SELECT count(*) FROM held WHERE file_path = f AND stored)
 FROM files
 """
+
+
+def publish_archive(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Write a copy of all tweets under pseudonyms; without a ``secret`` nobody can link it to another copy."""
+    use_utc(spark)
+    tweets, aliases = (read_table(spark, tables_dir, name) for name in ("tweet_rows", "country_aliases"))
+    return publish(tweets, aliases, secret or secrets.token_bytes(32), f"{scratch_folder(spark, 'published')}/tweets")
