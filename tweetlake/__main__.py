@@ -1,7 +1,7 @@
 """Run a job from the command line.
 
     python -m tweetlake JOB TABLES_DIR [--output PATH] [--format parquet|json|csv] [--show N]
-    python -m tweetlake daily_load|incremental_load|refresh|stream_ingest LANDING_DIR --warehouse ROOT
+    python -m tweetlake daily_load|incremental_load|refresh|stream_ingest|sync_dumps LANDING_DIR --warehouse ROOT
 
 ``JOB`` is the name of a function in ``tweetlake.jobs.reads``, ``.tables`` or
 ``.exports``; ``python -m tweetlake --list`` prints them.  With ``--output``
@@ -9,7 +9,7 @@ the result is written there (the folder must not exist yet); otherwise the
 first rows are printed.  The loads bring the landing files that are not loaded
 yet into the warehouse at ``ROOT``: ``daily_load`` appends their records to the
 wide table and reports on every file, ``refresh`` updates the tweets, users and
-languages tables.
+languages tables; ``sync_dumps`` also follows dumps that were corrected or withdrawn.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tweetlake.jobs import accounts, activity, archive, exports, reads, tables
 from tweetlake.plans.layout import Warehouse
 from tweetlake.plans.loads import daily_load, incremental_load, refresh
+from tweetlake.plans.sync import sync_dumps
 from tweetlake.plans.warehouse import read_wide_table
 from tweetlake.streaming import ingest
 
@@ -46,7 +47,8 @@ def stream_ingest(spark: SparkSession, landing_dir: str, wh: Warehouse) -> DataF
     return read_wide_table(spark, wh.wide)
 
 
-LOADS = {"daily_load": daily_load, "incremental_load": incremental_load, "refresh": refresh, "stream_ingest": stream_ingest}
+LOADS = {"daily_load": daily_load, "incremental_load": incremental_load, "refresh": refresh, "stream_ingest": stream_ingest,
+         "sync_dumps": sync_dumps}
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -32,7 +32,7 @@ from tweetlake.schemas import PROFILE_NAMES, RAW_NAMES, TWEET_NAMES, TWEETS, USE
 from tweetlake.session import path_exists
 from tweetlake.sources import csv as csv_source
 from tweetlake.sources import landing
-from tweetlake.sources.replaced import read_replaced, replace_table
+from tweetlake.sources.replaced import append_rows, read_replaced, replace_table
 
 LANGUAGES = "language string, first_seen timestamp"
 LOAD_REPORT = "file_path string, status string, n_records long, n_accepted long, n_rejected long, n_new_tweets long"
@@ -57,14 +57,24 @@ def write_rejects(rejected: DataFrame, path: str) -> None:
 def incremental_load(spark: SparkSession, landing_dir: str, wh: Warehouse) -> DataFrame:
     """Load every landing file the ledger lacks into the wide table; returns the rows loaded.
 
-    One CSV scan covers all pending files.  The converted records are kept
-    (memory, spilling to disk) for the two writes: accepted rows go to the
-    wide table and rejected ones to ``rejects``.  A lost executor's share is
-    recomputed from the dump files.  The files are recorded in the ledger last.
+    The files are recorded in the ledger last.
     """
     files = pending_paths(spark, landing_dir, landing.read_ledger(spark, wh.ledger))
     if not files:
         return warehouse_rows(spark, wh, [])
+    load_files(spark, landing_dir, files, wh)
+    landing.record_loaded_files(spark.createDataFrame([(f,) for f in files], "file string"),
+                                wh.ledger)
+    return warehouse_rows(spark, wh, files)
+
+
+def load_files(spark: SparkSession, landing_dir: str, files: list[str], wh: Warehouse) -> None:
+    """Write the records of ``files`` to the wide table and to ``rejects``, replacing the partitions they fall in.
+
+    One CSV scan covers all files.  The converted records are kept (memory,
+    spilling to disk) for the two writes.  A lost executor's share is
+    recomputed from the dump files.
+    """
     raw = csv_source.read_positional(spark, _absolute(landing_dir, files), landing_dir)
     converted = conform.with_conversion(raw)
     # Accepted records need no raw fields, so the kept rows hold every value once.
@@ -81,9 +91,6 @@ def incremental_load(spark: SparkSession, landing_dir: str, wh: Warehouse) -> Da
     )
     write_rejects(rejected, wh.rejects)
     converted.unpersist()
-    landing.record_loaded_files(spark.createDataFrame([(f,) for f in files], "file string"),
-                                wh.ledger)
-    return warehouse_rows(spark, wh, files)
 
 
 def warehouse_rows(spark: SparkSession, wh: Warehouse, files: list[str]) -> DataFrame:
@@ -123,15 +130,12 @@ def daily_load(spark: SparkSession, landing_dir: str, wh: Warehouse) -> DataFram
                                          (F.col("n_accepted") + F.col("n_rejected")).alias("n_records"),
                                          "n_accepted", "n_rejected", "n_new_tweets")
         report = materialise(report, "load-report")
-        report.write.mode("append").parquet(wh.load_reports)
+        append_rows(report, wh.load_reports)
     else:
         report = spark.createDataFrame([], LOAD_REPORT)
     listed = landing.list_files(spark, landing_dir).select(F.col("file").alias("file_path")).distinct()
     skipped = listed.join(report, "file_path", "left_anti")
-    kept = spark.createDataFrame([], LOAD_REPORT)
-    if path_exists(spark, wh.load_reports):
-        kept = spark.read.schema(LOAD_REPORT).parquet(wh.load_reports)
-    kept = kept.groupBy("file_path").agg(F.max("n_records").alias("n_records"))
+    kept = read_replaced(spark, wh.load_reports, LOAD_REPORT).groupBy("file_path").agg(F.max("n_records").alias("n_records"))
     unknown = sorted(r.file_path for r in skipped.join(kept, "file_path", "left_anti").collect())
     if unknown:
         records = csv_source.read_positional(spark, _absolute(landing_dir, unknown), landing_dir)

@@ -151,8 +151,7 @@ def rewrite_partitions(spark: SparkSession, path: str, ids: DataFrame,
     kept = listed_partitions(staged)
     overwrite_wide_partitions(staged, path, aligned=True)
     emptied = [p for p in parts if p not in kept]
-    if emptied:
-        clear_partitions(spark, path, emptied)
+    clear_partitions(spark, path, emptied)
     discard_scratch(spark, staging)
     return len(parts)
 
@@ -181,32 +180,28 @@ def _sql_value(v) -> str:
     return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def clear_partitions(spark: SparkSession, path: str, parts: list[tuple]) -> None:
-    """Remove every row of the given partitions, through Spark's static partition overwrite."""
+def clear_partitions(spark: SparkSession, path: str, parts: list[tuple], schema: StructType | str = STORED_SCHEMA,
+                     by: list[str] = PARTITION_COLUMNS) -> None:
+    """Remove every row of the given partitions, through Spark's static partition overwrite.
+
+    ``parts`` holds values of the partition columns ``by``, which end the ``schema``.
+    """
+    if not parts:
+        return
+    empty = spark.createDataFrame([], schema)
     name = f"tweetlake_clear_{uuid.uuid4().hex[:12]}"
-    columns = ", ".join(f"`{c}` {t}" for c, t in _column_types(spark, path))
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}, {DATE_COLUMN} DATE, {SOURCE_COLUMN} STRING) "
-        f"USING parquet PARTITIONED BY ({DATE_COLUMN}, {SOURCE_COLUMN}) LOCATION '{path}'"
-    )
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in empty.schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION '{path}'")
     try:
         view = f"{name}_rows"
-        schema = spark.read.schema(STORED_SCHEMA).parquet(path).select(*WIDE_NAMES).schema
-        spark.createDataFrame([], schema).createOrReplaceTempView(view)
-        for date, source in parts:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION ({DATE_COLUMN} = {_sql_value(date)}, "
-                f"{SOURCE_COLUMN} = {_sql_value(source)}) SELECT * FROM {view}"
-            )
+        empty.drop(*by).createOrReplaceTempView(view)
+        for values in parts:
+            part = ", ".join(f"{c} = {_sql_value(v)}" for c, v in zip(by, values))
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({part}) SELECT * FROM {view}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _column_types(spark: SparkSession, path: str):
-    schema = spark.read.schema(STORED_SCHEMA).parquet(path).select(*WIDE_NAMES).schema
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
-
-
 def replace_wide_table(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
     """Replace the whole table with ``new_rows``, staged first since they are read from it."""
     staging = scratch_folder(spark, "replace")

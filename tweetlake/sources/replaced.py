@@ -41,3 +41,9 @@ def replace_table(new_rows: DataFrame, path: str) -> None:
     used = _completed(new_rows.sparkSession, path)[:1]
     free = next(slot for slot in _SLOTS if slot not in used)
     new_rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{free}")
+
+
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to the table's current content."""
+    current = "".join(f"/{slot}" for slot in _completed(rows.sparkSession, path)[:1])
+    rows.write.mode("append").parquet(path.rstrip("/") + current)
