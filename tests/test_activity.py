@@ -96,3 +96,10 @@ def test_planted_topics_are_found_again_in_every_run(spark):
     assert len({topic for topic, _ in groups}) == 4 and sum(n for _, n in groups) >= 0.98 * 1200
     assert all(len({w.rstrip("0123456789") for w in words.split()}) == 1 for _, words in runs[0].values())
     assert topics.discover_topics(wide_rows(spark, [{"tweet_id": 1, "text": "alone"}])).collect()[0].topic == 1
+
+
+def test_tweets_stay_where_they_lie_while_topics_are_learned(spark):
+    rows = [{"tweet_id": i, "text": f"word{i % 5} other{i % 5} only{i}"} for i in range(60)] + [{"tweet_id": 60, "text": None}]
+    found = topics.discover_topics(wide_rows(spark, rows, 3), n_topics=3)
+    assert "hashpartitioning(tweet_id" not in found._jdf.queryExecution().toString()
+    assert sorted(r.tweet_id for r in found.collect()) == list(range(61))
