@@ -224,3 +224,14 @@ def test_thousands_of_partitions_make_one_flat_partition_filter(spark, tmp_path)
     parts = [(T0.date(), f"s/{i}.csv") for i in range(1, 5001)] + [(None, None)]
     table = spark.read.schema(warehouse.STORED_SCHEMA).parquet(path).where(warehouse._in_partitions(parts))
     assert sorted(r["tweet_id"] for r in table.collect()) == [1, 3]
+
+
+def test_batches_of_many_ids_leave_stored_rows_in_place(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "wide")
+    warehouse.create_wide_table(wide_rows(spark, [{"tweet_id": i, "username": "u", "created_at": T0 + dt.timedelta(days=i // 2)} for i in range(6)]), path)
+    shuffled = []
+    monkeypatch.setattr(warehouse, "ID_LIST_MAX", 1)
+    monkeypatch.setattr(warehouse, "clustered", lambda rows: shuffled.append(rows) or rows)
+    named = request_rows(spark, [{"request_id": f"r{i}", "seq": i, "op": "delete", "tweet_id": str(i)} for i in (0, 1, 2)])
+    assert change_plans.delete_from_table(spark, path, named) == 2 and not shuffled
+    assert sorted(r.tweet_id for r in warehouse.read_wide_table(spark, path).collect()) == [3, 4, 5]

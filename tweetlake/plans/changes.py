@@ -15,7 +15,7 @@ from tweetlake.operators import normalize
 from tweetlake.plans import warehouse
 from tweetlake.plans.layout import Warehouse
 from tweetlake.schemas import USER_NAMES, USERS
-from tweetlake.session import path_exists, scratch_folder
+from tweetlake.session import bounded_broadcast, path_exists, scratch_folder
 from tweetlake.sources.replaced import read_replaced, replace_table
 
 
@@ -44,13 +44,13 @@ def add_to_table(spark: SparkSession, path: str, requests: DataFrame) -> DataFra
 
 def delete_from_table(spark: SparkSession, path: str, requests: DataFrame) -> int:
     """Remove every row of the ids named by delete requests; returns partitions rewritten."""
-    ids = materialise(ops.delete_ids(requests), "delete-ids")
+    ids = bounded_broadcast(materialise(ops.delete_ids(requests), "delete-ids"))
     return warehouse.rewrite_partitions(spark, path, ids, lambda part: ops.remove_ids(part, ids))
 
 
 def update_table(spark: SparkSession, path: str, requests: DataFrame) -> int:
     """Apply the latest update per tweet id to the stored rows; returns partitions rewritten."""
-    latest = materialise(ops.latest_updates(requests.where(F.col("op") == "update")), "updates")
+    latest = bounded_broadcast(materialise(ops.latest_updates(requests.where(F.col("op") == "update")), "updates"))
     return warehouse.rewrite_partitions(
         spark, path, latest, lambda part: ops.apply_updates(part, latest)
     )
@@ -105,6 +105,7 @@ def apply_requests(spark: SparkSession, path: str, requests: DataFrame, admins:
             adds.withColumn(warehouse.SOURCE_COLUMN, F.lit(batch_tag)), path)
     updates, deletes = _updates(applied), _deletes(applied)
     targets = updates.select("tweet_id").unionByName(deletes)
+    updates, deletes = bounded_broadcast(updates), bounded_broadcast(deletes)
     warehouse.rewrite_partitions(
         spark, path, targets,
         lambda part: ops.remove_ids(ops.apply_updates(part, updates), deletes),
@@ -164,6 +165,7 @@ def erase_users(spark: SparkSession, wh: Warehouse, changes: DataFrame) -> DataF
     receipts = materialise(ids.join(profiles, "user_id", "left").join(count(owned, "n_tweets"), "user_id", "left").na.fill(0), "receipts")
     owned.write.mode("append").parquet(wh.erased)
     tweets = spark.read.schema("tweet_id long, user_id long").parquet(wh.erased).join(ids, "user_id", "left_semi").select("tweet_id").distinct()
+    tweets = bounded_broadcast(tweets)
     for table in (wh.hashtags, wh.latest_tweets):
         if path_exists(spark, table):
             replace_table(ops.remove_ids(read_replaced(spark, table), tweets), table)

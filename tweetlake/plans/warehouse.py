@@ -8,14 +8,13 @@ partitions that hold an affected tweet id:
 
 1. find the affected dates with a semi-join that reads ``tweet_id`` and the
    partition column only;
-2. write the changed rows of those partitions to a staging folder in the
-   shared checkpoint folder, which also cuts the lineage;
-3. overwrite exactly those partitions from the staging folder (dynamic
-   partition overwrite);
-4. clear partitions left with no rows by a static ``INSERT OVERWRITE`` of
+2. overwrite exactly those partitions with their changed rows (dynamic
+   partition overwrite, which replaces files only after all rows are written,
+   so it may read the partitions that it replaces);
+3. clear partitions left with no rows by a static ``INSERT OVERWRITE`` of
    no rows through a temporary external table.
 
-Readers that list the table during step 3 or 4 may see a mix of old and new
+Readers that list the table during step 2 or 3 may see a mix of old and new
 partitions; a single writer is assumed.
 """
 
@@ -32,7 +31,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tweetlake.functions.intervals import in_interval, parse_bound
 from tweetlake.schemas import WIDE_NAMES, WIDE_SCHEMA
-from tweetlake.session import discard_scratch, scratch_folder
+from tweetlake.session import BROADCAST_MAX_ROWS, discard_scratch, scratch_folder
 
 DATE_COLUMN = "created_date"
 SOURCE_COLUMN = "source_file"
@@ -90,7 +89,8 @@ def overwrite_wide_partitions(df: DataFrame, path: str, aligned: bool = False) -
     """Write rows so that every partition they fall in is replaced (dynamic partition overwrite).
 
     ``aligned`` says the rows already come one partition per task (read from
-    a partitioned folder), so they need no rebalancing first.
+    a partitioned folder), so they need no rebalancing first.  They may come
+    from the partitions that are replaced.
     """
     rows = with_partition(df)
     rows = rows if aligned else clustered(rows)
@@ -103,22 +103,24 @@ ID_LIST_MAX = 10_000
 
 
 def affected_partitions(spark: SparkSession, path: str, ids: DataFrame) -> tuple[list[tuple], bool]:
-    """``(created_date, source_file)`` values holding at least one of ``ids``, nulls included; and whether the ids are few.
+    """``(created_date, source_file)`` values holding at least one of ``ids``, nulls included; and whether the ids are few enough to broadcast.
 
     A change batch usually names few ids: when a count proves there are at
     most ``ID_LIST_MAX``, they become an IN filter that Parquet row-group
-    statistics can skip on; otherwise the id column is semi-joined.
+    statistics can skip on; otherwise the id column is semi-joined.  Up to
+    ``BROADCAST_MAX_ROWS`` ids go to the table, which is then not shuffled.
     """
     table = spark.read.schema(STORED_SCHEMA).parquet(path).select(
         "tweet_id", F.col(DATE_COLUMN).cast("date").alias(DATE_COLUMN),
         F.col(SOURCE_COLUMN).cast("string").alias(SOURCE_COLUMN))
     targets = ids.select("tweet_id").where(F.col("tweet_id").isNotNull()).distinct()
-    few = targets.count() <= ID_LIST_MAX
-    if few:
+    n = targets.count()
+    few = n <= BROADCAST_MAX_ROWS
+    if n <= ID_LIST_MAX:
         values = [r["tweet_id"] for r in targets.collect()]
         hit = table.where(F.col("tweet_id").isin(values))
     else:
-        hit = table.join(targets, "tweet_id", "left_semi")
+        hit = table.join(F.broadcast(targets) if few else targets, "tweet_id", "left_semi")
     return [tuple(r) for r in hit.select(*PARTITION_COLUMNS).distinct().collect()], few
 
 
@@ -133,32 +135,30 @@ def rewrite_partitions(spark: SparkSession, path: str, ids: DataFrame,
     """Rewrite the partitions holding ``ids`` with ``change`` applied; returns partitions touched.
 
     ``change`` maps the rows of the affected partitions (18 columns) to their
-    new rows.  Partitions left empty are cleared.
+    new rows, in the same partitions.  It should join what ``bounded_broadcast``
+    gives.  Partitions left empty are cleared.
     """
     parts, few = affected_partitions(spark, path, ids)
     if not parts:
         return 0
-    part = spark.read.schema(STORED_SCHEMA).parquet(path).where(_in_partitions(parts))
+    table = spark.read.schema(STORED_SCHEMA).parquet(path)
+    before = partition_files(table)
+    part = table.where(_in_partitions(parts))
     changed = change(part.select(*WIDE_NAMES, F.col(SOURCE_COLUMN).cast("string").alias(SOURCE_COLUMN)))
     # Rows are read one partition per task; when the change set is small enough to be
     # broadcast (the usual case for a batch of requests) they keep that alignment, so
     # each partition is written by its own tasks.  A large one shuffles the rows, which
     # are then gathered by partition, or every task would write a file to each.
-    staging = scratch_folder(spark, "rewrite")
-    changed = with_partition(changed)
-    (changed if few else clustered(changed)).write.partitionBy(*PARTITION_COLUMNS).parquet(staging)
-    staged = spark.read.schema(STORED_SCHEMA).parquet(staging)
-    kept = listed_partitions(staged)
-    overwrite_wide_partitions(staged, path, aligned=True)
-    emptied = [p for p in parts if p not in kept]
-    clear_partitions(spark, path, emptied)
-    discard_scratch(spark, staging)
+    overwrite_wide_partitions(changed, path, aligned=few)
+    after = partition_files(spark.read.schema(STORED_SCHEMA).parquet(path))
+    # A partition without new rows was not replaced and still has its old files.
+    clear_partitions(spark, path, [p for p in parts if before[p] & after.get(p, set())])
     return len(parts)
 
 
-def listed_partitions(table: DataFrame) -> set[tuple]:
-    """``(created_date, source_file)`` of every partition holding a file, from the file listing alone."""
-    found = set()
+def partition_files(table: DataFrame) -> dict[tuple, set[str]]:
+    """The files of every partition ``(created_date, source_file)`` that has any, from the file listing alone."""
+    found: dict[tuple, set[str]] = {}
     for f in table.inputFiles():
         values = {}
         # File names are URIs; partition values inside them are escaped once more by Spark.
@@ -168,7 +168,7 @@ def listed_partitions(table: DataFrame) -> set[tuple]:
                 value = unquote(value)
                 values[name] = None if value == "__HIVE_DEFAULT_PARTITION__" else value
         date = values.get(DATE_COLUMN)
-        found.add((dt.date.fromisoformat(date) if date else None, values.get(SOURCE_COLUMN)))
+        found.setdefault((dt.date.fromisoformat(date) if date else None, values.get(SOURCE_COLUMN)), set()).add(f)
     return found
 
 
